@@ -9,6 +9,8 @@ fails to parse becomes NULL and is handled by the caller.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,6 +49,11 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _num(x) -> Column:
+    """A bound as an exact decimal literal, so comparisons never go through doubles."""
+    return F.lit(Decimal(str(x)))
+
+
 def strip_money(c: Column | str) -> Column:
     """The cell with every ``$`` and ``,`` removed."""
     return F.translate(_c(c), "$,", "")
@@ -69,8 +76,8 @@ def to_number(c: Column | str) -> Column:
 def number_in(c: Column | str, lo, hi, hi_open: bool = False) -> Column:
     """True when the cell is a number in [lo, hi] (or [lo, hi) with ``hi_open``)."""
     v = to_number(c)
-    upper = (v < F.lit(hi)) if hi_open else (v <= F.lit(hi))
-    return F.coalesce(is_number(c) & (v >= F.lit(lo)) & upper, F.lit(False))
+    upper = (v < _num(hi)) if hi_open else (v <= _num(hi))
+    return F.coalesce(is_number(c) & (v >= _num(lo)) & upper, F.lit(False))
 
 
 def is_amount(c: Column | str, lo=0, hi=10**12) -> Column:
@@ -88,14 +95,14 @@ def quantity_in(c: Column | str, lo, hi) -> Column:
     whole number, lies in [lo, hi]."""
     s = strip_money(c)
     v = F.round(to_number(s), 0)
-    return F.coalesce(is_number(s) & (v >= F.lit(lo)) & (v <= F.lit(hi)), F.lit(False))
+    return F.coalesce(is_number(s) & (v >= _num(lo)) & (v <= _num(hi)), F.lit(False))
 
 
 def score_in(c: Column | str, lo, hi) -> Column:
     """True when the cell is a number that, rounded half away from zero to two
     places, lies in [lo, hi]."""
     v = F.round(to_number(c), 2)
-    return F.coalesce(is_number(c) & (v >= F.lit(lo)) & (v <= F.lit(hi)), F.lit(False))
+    return F.coalesce(is_number(c) & (v >= _num(lo)) & (v <= _num(hi)), F.lit(False))
 
 
 def to_score(c: Column | str) -> Column:
@@ -117,7 +124,7 @@ def to_whole(c: Column | str) -> Column:
 def whole_in(c: Column | str, lo, hi) -> Column:
     """True when the cell is ASCII digits (after trimming) with value in [lo, hi]."""
     v = to_whole(c)
-    return F.coalesce(is_whole(c) & (v >= F.lit(lo)) & (v <= F.lit(hi)), F.lit(False))
+    return F.coalesce(is_whole(c) & (v >= _num(lo)) & (v <= _num(hi)), F.lit(False))
 
 
 def is_partner_email(c: Column | str) -> Column:
