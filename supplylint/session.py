@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -44,3 +46,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
     return current
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would).
+
+    Steps that run Python on executors (workbook reading and writing) call this; it
+    zips the package once per application into the checkpoint folder."""
+    app = spark.sparkContext.applicationId
+    if spark.conf.get("supplylint.shipped", "") == app:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = os.path.join(ensure_checkpoint_dir(spark), "_library", app)
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, "supplylint.zip")
+    with zipfile.ZipFile(target, "w") as z:
+        for here, _, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(here, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set("supplylint.shipped", app)
