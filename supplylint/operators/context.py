@@ -74,6 +74,7 @@ class Workbooks:
 
     spark: SparkSession
     base: str
+    landed: DataFrame | None = None
     _cache: dict = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
@@ -82,9 +83,13 @@ class Workbooks:
         return self._cache[name]
 
     def files(self) -> DataFrame:
+        """The file log, one row per file.  When the instance was given its own
+        ``landed`` frame (files that have arrived so far), only those files count and
+        sheet rows of other files are left out."""
         key = "__files"
         if key not in self._cache:
-            self._cache[key] = distinct_files(self.table("landed_files"))
+            log = self.landed if self.landed is not None else self.table("landed_files")
+            self._cache[key] = distinct_files(log)
         return self._cache[key]
 
     def rows(self, sheet: str, extra_file_columns: tuple[str, ...] = ()) -> DataFrame:
@@ -92,18 +97,25 @@ class Workbooks:
 
         The result keeps all rows of the table (blank and repeated rows included); a row
         whose file is not logged keeps a NULL submission."""
-        cols = ("file_id", "submission_id", "part_no") + tuple(extra_file_columns)
-        files = self.files().select(*cols)
-        return self.table(sheet).join(files, "file_id", "left")
+        key = ("__rows", sheet, tuple(extra_file_columns))
+        if key not in self._cache:
+            cols = ("file_id", "submission_id", "part_no") + tuple(extra_file_columns)
+            files = self.files().select(*cols)
+            how = "left" if self.landed is None else "inner"
+            self._cache[key] = self.table(sheet).join(files, "file_id", how)
+        return self._cache[key]
 
     def picklist(self, list_name: str) -> DataFrame:
         """Distinct allowed values of one picklist, a small table of fixed size."""
-        return (
-            self.table("picklists")
-            .where(F.col("list_name") == F.lit(list_name))
-            .select("value")
-            .distinct()
-        )
+        key = ("__picklist", list_name)
+        if key not in self._cache:
+            self._cache[key] = (
+                self.table("picklists")
+                .where(F.col("list_name") == F.lit(list_name))
+                .select("value")
+                .distinct()
+            )
+        return self._cache[key]
 
 
 def data_columns(sheet: str) -> tuple[str, ...]:

@@ -73,3 +73,30 @@ def transitive_reach(edges: DataFrame, group: str = "submission_id") -> DataFram
             break
         reach = _cut(reach.unionByName(delta))
     return reach
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Component label (the least vertex id) of every vertex of an undirected graph
+    given as (a, b) edges, by iterative min-label propagation.  Each round joins the
+    current labels with the edges, keeps the least label seen per vertex, and stops
+    when no label changes."""
+    e = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    labels = _cut(
+        e.groupBy(F.col("a").alias("v")).agg(F.least(F.min("b"), F.first("a")).alias("label"))
+    )
+    while True:
+        step = (
+            e.join(labels.select(F.col("v").alias("b"), F.col("label").alias("nl")), "b")
+            .groupBy(F.col("a").alias("v"))
+            .agg(F.min("nl").alias("nl"))
+        )
+        new = _cut(
+            labels.join(step, "v", "left").select(
+                "v", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
+            )
+        )
+        changed = new.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old"))
+        labels = new
+        if changed.isEmpty():
+            break
+    return labels

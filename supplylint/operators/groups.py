@@ -31,13 +31,17 @@ def join_group_stats(
     where: Column | None = None,
     null_safe: bool = True,
     tag: str = "g",
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add per-group aggregates to every row of a group.
 
     Groups are (submission_id, *keys); with ``null_safe`` NULL key values form a group
     of their own.  Only rows satisfying ``where`` feed the aggregates; rows outside any
-    aggregated group get NULL statistics."""
-    src = df if where is None else df.where(where)
+    aggregated group get NULL statistics.  The statistics are computed over ``source``
+    (the sheet's own rows, by default ``df``), so a frame that has already gathered
+    other helper columns is not aggregated again."""
+    src = df if source is None else source
+    src = src if where is None else src.where(where)
     tmp = [f"__{tag}_k{i}" for i in range(len(keys))]
     stats = src.groupBy(
         F.col(_SUB).alias(f"__{tag}_s"), *[F.col(k).alias(t) for k, t in zip(keys, tmp)]
@@ -55,13 +59,14 @@ def mark_repeats(
     flag: str,
     where: Column | None = None,
     keep: str = "first",
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add boolean ``flag``: the row is a repeat of an earlier (``keep="first"``) or a
     later (``keep="last"``) row of the same submission with equal keys, NULLs equal.
     Only rows satisfying ``where`` take part."""
     pick = F.min if keep == "first" else F.max
     out = join_group_stats(
-        df, keys, {f"__{flag}_pos": pick(order_key())}, where=where, tag=flag
+        df, keys, {f"__{flag}_pos": pick(order_key())}, where=where, tag=flag, source=source
     )
     cond = F.col(f"__{flag}_pos") != order_key()
     if where is not None:
@@ -70,10 +75,16 @@ def mark_repeats(
 
 
 def mark_group_size(
-    df: DataFrame, keys: Sequence[str], column: str, where: Column | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    where: Column | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``column``: the number of rows of the row's group (NULL keys equal)."""
-    return join_group_stats(df, keys, {column: F.count(F.lit(1))}, where=where, tag=column)
+    return join_group_stats(
+        df, keys, {column: F.count(F.lit(1))}, where=where, tag=column, source=source
+    )
 
 
 def mark_conflict(
@@ -82,27 +93,29 @@ def mark_conflict(
     value: Column,
     flag: str,
     null_safe: bool = False,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add boolean ``flag``: the row's group carries two or more different non-NULL
     values of ``value``.  Groups with a NULL key never conflict unless ``null_safe``."""
     v = f"__{flag}_v"
-    tmp = df.withColumn(v, value)
+    src = (df if source is None else source).withColumn(v, value)
     where = F.col(v).isNotNull()
     if not null_safe:
         for k in keys:
             where = where & F.col(k).isNotNull()
     out = join_group_stats(
-        tmp,
+        df,
         keys,
         {f"__{flag}_lo": F.min(v), f"__{flag}_hi": F.max(v)},
         where=where,
         null_safe=null_safe,
         tag=flag,
+        source=src,
     )
     fired = F.col(f"__{flag}_lo") != F.col(f"__{flag}_hi")
     if not null_safe:
         for k in keys:
             fired = F.col(k).isNotNull() & fired
     return out.withColumn(flag, F.coalesce(fired, F.lit(False))).drop(
-        v, f"__{flag}_lo", f"__{flag}_hi"
+        f"__{flag}_lo", f"__{flag}_hi"
     )

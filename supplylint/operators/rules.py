@@ -25,7 +25,7 @@ ERROR = "error"
 WARNING = "warning"
 SEPARATOR = " || "
 
-Helper = Callable[[DataFrame], DataFrame]
+Helper = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -57,11 +57,16 @@ class Suite:
         return [by_key[k] for k in wanted]
 
     def prepare(self, df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-        """Add, once each and in declaration order, the helpers the rules need."""
+        """Add, once each and in declaration order, the helpers the rules need.
+
+        Each helper gets the frame built so far and the sheet's own rows; group
+        statistics are computed from the latter, so no helper aggregates the joins of
+        the ones before it."""
         needed = {n for r in rules for n in r.needs}
+        base = df
         for name, helper in self.helpers.items():
             if name in needed:
-                df = helper(df)
+                df = helper(df, base)
         return df
 
     def flags(self, df: DataFrame, keys: Iterable[str] | None = None) -> tuple[DataFrame, list[Rule]]:

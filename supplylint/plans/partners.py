@@ -52,7 +52,7 @@ def _contact_rules(prefix: str, names: tuple[str, str, str]) -> list[Rule]:
 
 
 def _parent_tiers(wb: Workbooks):
-    def helper(df: DataFrame) -> DataFrame:
+    def helper(df: DataFrame, base: DataFrame) -> DataFrame:
         tiers = (
             wb.rows("partners")
             .where(F.col("partner_name").isNotNull())
@@ -122,15 +122,15 @@ def partners_suite(wb: Workbooks) -> Suite:
         Rule("partners_duplicate", WARNING, c("contact_repeat"), ("contact_repeat",)),
     ]
     helpers = {
-        "type_listed": lambda df: mark_in_picklist(
+        "type_listed": lambda df, base: mark_in_picklist(
             df, wb.picklist(PARTNER_TYPE_LIST), "partner_type", "type_listed"
         ),
-        "type_conflict": lambda df: mark_conflict(
-            df, ["partner_name"], F.col("partner_type"), "type_conflict"
+        "type_conflict": lambda df, base: mark_conflict(
+            df, ["partner_name"], F.col("partner_type"), "type_conflict", source=base
         ),
         "parent_tiers": _parent_tiers(wb),
-        "contact_repeat": lambda df: mark_repeats(
-            df, ["partner_contact_email", "partner_emergency_contact_email"], "contact_repeat"
+        "contact_repeat": lambda df, base: mark_repeats(
+            df, ["partner_contact_email", "partner_emergency_contact_email"], "contact_repeat", source=base
         ),
     }
     return Suite("partners", rules, helpers)

@@ -42,13 +42,13 @@ def products_suite(wb: Workbooks) -> Suite:
         ],
     ]
     helpers = {
-        "product_repeat": lambda df: mark_repeats(
-            df, ["product_name", *HIERARCHY], "product_repeat"
+        "product_repeat": lambda df, base: mark_repeats(
+            df, ["product_name", *HIERARCHY], "product_repeat", source=base
         ),
     }
     for q in QUARTERS:
         helpers[f"{q}_conflict"] = (
-            lambda df, q=q: mark_conflict(df, ["product_name"], F.col(q), f"{q}_conflict")
+            lambda df, base, q=q: mark_conflict(df, ["product_name"], F.col(q), f"{q}_conflict", source=base)
         )
     return Suite("products", rules, helpers)
 

@@ -61,12 +61,12 @@ CONTACT_RULES = (
 REPEAT_IGNORED = ("site_ownership", "site_emergency_contact_name", "site_emergency_contact_work_phone")
 
 
-def _identity_conflicts(df: DataFrame) -> DataFrame:
+def _identity_conflicts(df: DataFrame, base: DataFrame) -> DataFrame:
     """Flag one number with several identities, one identity with several numbers and
     one DUNS number with several site numbers."""
     ident = F.struct(*[F.col(c) for c in IDENTITY])
-    # Identities are compared as a whole, NULL fields equal, through their hash-free
-    # struct ordering: min and max of the struct differ exactly when two differ.
+    # Identities are compared as a whole (NULL fields equal) through struct ordering:
+    # the least and greatest identity of a number differ exactly when two differ.
     df = join_group_stats(
         df,
         ["site_number"],
@@ -74,6 +74,7 @@ def _identity_conflicts(df: DataFrame) -> DataFrame:
         where=F.col("site_number").isNotNull(),
         null_safe=False,
         tag="num",
+        source=base,
     )
     df = join_group_stats(
         df,
@@ -82,6 +83,7 @@ def _identity_conflicts(df: DataFrame) -> DataFrame:
         where=F.col("site_number").isNotNull(),
         null_safe=True,
         tag="ident",
+        source=base,
     )
     df = join_group_stats(
         df,
@@ -90,6 +92,7 @@ def _identity_conflicts(df: DataFrame) -> DataFrame:
         where=F.col("site_duns_number").isNotNull() & F.col("site_number").isNotNull(),
         null_safe=False,
         tag="duns",
+        source=base,
     )
     return (
         df.withColumn(
@@ -187,20 +190,20 @@ def sites_suite(wb: Workbooks) -> Suite:
     repeat_keys = [x for x in SHEET_COLUMNS["sites"] if x not in REPEAT_IGNORED]
     helpers = {
         "identity": _identity_conflicts,
-        "activity_listed": lambda df: mark_in_picklist(
+        "activity_listed": lambda df, base: mark_in_picklist(
             df, wb.picklist(SITE_ACTIVITY_LIST), "activity", "activity_listed"
         ),
-        "alt_listed": lambda df: mark_found(
+        "alt_listed": lambda df, base: mark_found(
             df, wb.rows("sites"), ["alternate_site_number"], ["site_number"], "alt_listed"
         ),
-        "alt_same_partner": lambda df: mark_found(
+        "alt_same_partner": lambda df, base: mark_found(
             df,
             wb.rows("sites"),
             ["alternate_site_number", "partner_name"],
             ["site_number", "partner_name"],
             "alt_same_partner",
         ),
-        "site_repeat": lambda df: mark_repeats(df, repeat_keys, "site_repeat"),
+        "site_repeat": lambda df, base: mark_repeats(df, repeat_keys, "site_repeat", source=base),
     }
     return Suite("sites", rules, helpers)
 

@@ -23,7 +23,7 @@ ID_RULES = ("either_cpn_ppn", "customer_part_blank", "partner_part_blank", "part
 CONFLICT_RULES = ("part_category_unique", "multiple_description", "multiple_spends")
 
 
-def _split_totals(df: DataFrame) -> DataFrame:
+def _split_totals(df: DataFrame, base: DataFrame) -> DataFrame:
     """Per submission and part: how many splits are numbers and their exact total."""
     v = V.to_number("split")
     out = join_group_stats(
@@ -37,6 +37,7 @@ def _split_totals(df: DataFrame) -> DataFrame:
         where=F.col("part_number").isNotNull(),
         null_safe=False,
         tag="split",
+        source=base,
     )
     bad = (F.col("__split_n") > F.lit(0)) & (
         F.col("__split_big")
@@ -103,19 +104,19 @@ def sourcing_suite(wb: Workbooks) -> Suite:
         ),
     ]
     helpers = {
-        "tier_one": lambda df: mark_tier_one(df, wb, "partner_name", "tier_one"),
+        "tier_one": lambda df, base: mark_tier_one(df, wb, "partner_name", "tier_one"),
         "split_sum": _split_totals,
-        "category_conflict": lambda df: mark_conflict(
-            df, ["part_number"], F.col("part_category"), "category_conflict"
+        "category_conflict": lambda df, base: mark_conflict(
+            df, ["part_number"], F.col("part_category"), "category_conflict", source=base
         ),
-        "description_conflict": lambda df: mark_conflict(
-            df, ["part_number"], F.lower(F.col("description")), "description_conflict"
+        "description_conflict": lambda df, base: mark_conflict(
+            df, ["part_number"], F.lower(F.col("description")), "description_conflict", source=base
         ),
-        "spend_conflict": lambda df: mark_conflict(
-            df, ["partner_part_number"], F.col("annual_spend_on_partner_part"), "spend_conflict"
+        "spend_conflict": lambda df, base: mark_conflict(
+            df, ["partner_part_number"], F.col("annual_spend_on_partner_part"), "spend_conflict", source=base
         ),
-        "line_repeat": lambda df: mark_repeats(
-            df, ["part_number", "partner_name", "partner_part_number"], "line_repeat"
+        "line_repeat": lambda df, base: mark_repeats(
+            df, ["part_number", "partner_name", "partner_part_number"], "line_repeat", source=base
         ),
     }
     return Suite("sourcing", rules, helpers)
