@@ -13,6 +13,20 @@ HERE = os.path.dirname(os.path.abspath(__file__))
 # Query name -> the SQL file that computes its result.
 SQL_FILES: dict[str, str] = {
     "validate_bom": "bom_findings.sql",
+    "validate_contacts": "contact_findings.sql",
+    "validate_site_links": "site_link_findings.sql",
+    "duplicate_contacts_keep_last": "later_contact_repeats.sql",
+    "surplus_contact_rows": "surplus_contacts.sql",
+    "duplicate_execution_parts": "repeated_execution_part_rows.sql",
+    "repeated_execution_parts": "repeated_execution_parts.sql",
+    "duplicate_sites_keep_first": "repeated_site_rows.sql",
+    "duplicate_products_keep_first": "repeated_product_rows.sql",
+    "sheet_row_counts": "sheet_row_counts.sql",
+    "submission_scorecard": "submission_scorecard.sql",
+    "sole_source_revenue_exposure": "sole_source_exposure.sql",
+    "product_recovery_exposure": "product_recovery.sql",
+    "partner_spend_summary": "partner_spend.sql",
+    "parts_per_partner": "parts_per_partner.sql",
 }
 
 
