@@ -27,6 +27,22 @@ SQL_FILES: dict[str, str] = {
     "product_recovery_exposure": "product_recovery.sql",
     "partner_spend_summary": "partner_spend.sql",
     "parts_per_partner": "parts_per_partner.sql",
+    "conflicting_sourcing_values": "sourcing_conflicts.sql",
+    "conflicting_partner_types": "partner_type_conflicts.sql",
+    "conflicting_product_revenue": "product_revenue_conflicts.sql",
+    "site_number_conflicts": "site_number_conflicts.sql",
+    "sourcing_split_totals": "sourcing_split_totals.sql",
+    "product_site_split_totals": "product_site_split_totals.sql",
+    "merge_partner_duplicates": "merged_partners.sql",
+    "harmonize_product_revenue": "harmonized_revenue.sql",
+    "execution_unknown_parts": "execution_unknown_parts.sql",
+    "part_site_unknown_keys": "part_site_unknown_keys.sql",
+    "part_site_unknown_pairs": "part_site_unknown_pairs.sql",
+    "unknown_partner_types": "unknown_partner_types.sql",
+    "unknown_site_activities": "unknown_site_activities.sql",
+    "sourcing_from_non_tier1": "non_tier1_sourcing.sql",
+    "alternate_site_unlisted": "alternate_sites_unlisted.sql",
+    "tier_parent_mismatch": "tier_parent_mismatch.sql",
 }
 
 
