@@ -43,6 +43,13 @@ SQL_FILES: dict[str, str] = {
     "sourcing_from_non_tier1": "non_tier1_sourcing.sql",
     "alternate_site_unlisted": "alternate_sites_unlisted.sql",
     "tier_parent_mismatch": "tier_parent_mismatch.sql",
+    "site_recovery_checks": "site_recovery_checks.sql",
+    "site_contact_checks": "site_contact_checks.sql",
+    "product_site_value_checks": "product_site_value_checks.sql",
+    "part_site_duplicates": "part_site_duplicates.sql",
+    "sourcing_partner_duplicates": "sourcing_partner_duplicates.sql",
+    "product_site_reference_checks": "product_site_reference_checks.sql",
+    "part_site_alternate_checks": "part_site_alternate_checks.sql",
 }
 
 
