@@ -121,3 +121,38 @@ def test_query_matches_reference_sql(spark, data_dir, folder_name, name):
     got = QUERIES[name](spark, folder).collect()
     expected = duck_rows(folder, sql_text(SQL_FILES[name]))
     assert rows_key(got) == rows_key(expected)
+
+
+ROW_RULE_QUERIES = {
+    "partner_contact_checks": partners.partner_contact_checks,
+    "partner_tier_rules": partners.partner_tier_rules,
+    "invalid_duns_numbers": partners.invalid_duns_numbers,
+    "invalid_partner_emails": partners.invalid_partner_emails,
+    "partner_scores_invalid": partners.partner_scores_invalid,
+    "sourcing_without_part_ids": sourcing.sourcing_without_part_ids,
+    "sourcing_bad_enumerations": sourcing.sourcing_bad_enumerations,
+    "sourcing_split_out_of_range": sourcing.sourcing_split_out_of_range,
+    "fg_inventory_invalid": products.fg_inventory_invalid,
+    "revenue_out_of_range": products.revenue_out_of_range,
+    "demand_stock_out_of_range": execution.demand_stock_out_of_range,
+    "execution_scores_invalid": execution.execution_scores_invalid,
+    "lead_time_order_violations": execution.lead_time_order_violations,
+    "lead_time_not_whole": execution.lead_time_not_whole,
+    "sites_missing_address": sites.sites_missing_address,
+    "invalid_site_numbers": sites.invalid_site_numbers,
+}
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def row_rule_reference(request, data_dir):
+    folder = os.path.join(data_dir, request.param)
+    rows = duck_rows(folder, sql_text("row_rules.sql"))
+    return folder, rows
+
+
+@pytest.mark.parametrize("name", sorted(ROW_RULE_QUERIES))
+def test_row_rules_match_reference_sql(spark, row_rule_reference, name):
+    folder, rows = row_rule_reference
+    expected = [r[1:] for r in rows if r[0] == name]
+    got = ROW_RULE_QUERIES[name](spark, folder).collect()
+    assert rows_key(got) == rows_key(expected)
