@@ -50,6 +50,12 @@ SQL_FILES: dict[str, str] = {
     "sourcing_partner_duplicates": "sourcing_partner_duplicates.sql",
     "product_site_reference_checks": "product_site_reference_checks.sql",
     "part_site_alternate_checks": "part_site_alternate_checks.sql",
+    "picklist_values": "picklist_values.sql",
+    "missing_sheets": "missing_sheets.sql",
+    "drop_blank_rows": "drop_blank_rows.sql",
+    "number_sheet_rows": "number_sheet_rows.sql",
+    "canonical_headers": "canonical_headers.sql",
+    "ingest_submissions": "ingest_summary.sql",
 }
 
 
