@@ -56,6 +56,16 @@ SQL_FILES: dict[str, str] = {
     "number_sheet_rows": "number_sheet_rows.sql",
     "canonical_headers": "canonical_headers.sql",
     "ingest_submissions": "ingest_summary.sql",
+    "annotate_bom": "bom_annotated.sql",
+    "findings_by_row": "bom_findings_by_row.sql",
+    "findings_by_rule": "bom_findings_by_rule.sql",
+    "findings_preview": "bom_findings_preview.sql",
+    "non_numeric_scores": "non_numeric_scores.sql",
+    "parts_without_description": "parts_without_description.sql",
+    "fill_revenue_defaults": "revenue_defaults.sql",
+    "scv_flag_defaults": "mapping_flag_defaults.sql",
+    "partner_tier_chains": "tier_chain_depths.sql",
+    "site_link_reach": "site_reach.sql",
 }
 
 

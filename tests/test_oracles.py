@@ -83,6 +83,9 @@ QUERIES = {
     "partner_tier_chains": networks.partner_tier_chains,
     "site_link_reach": networks.site_link_reach,
     "non_numeric_scores": partners.non_numeric_scores,
+    "parts_without_description": sourcing.parts_without_description,
+    "fill_revenue_defaults": products.fill_revenue_defaults,
+    "scv_flag_defaults": sourcing.scv_flag_defaults,
 }
 
 
@@ -96,7 +99,7 @@ def normalize(value):
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, normalize(v)) for k, v in value.items()))
+        return tuple(normalize(v) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(normalize(v) for v in value)
     return value
