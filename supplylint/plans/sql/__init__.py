@@ -66,6 +66,8 @@ SQL_FILES: dict[str, str] = {
     "scv_flag_defaults": "mapping_flag_defaults.sql",
     "partner_tier_chains": "tier_chain_depths.sql",
     "site_link_reach": "site_reach.sql",
+    "resolve_sheet_aliases": "sheet_aliases.sql",
+    "cross_submission_partners": "cross_submission_partners.sql",
 }
 
 

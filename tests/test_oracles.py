@@ -1,7 +1,9 @@
 """Each query with reference SQL returns exactly what the SQL computes, run by DuckDB
 over the same tables, on the small folder and on the folder of odd rows."""
 
+import bisect
 import datetime
+import math
 import decimal
 import os
 
@@ -86,6 +88,8 @@ QUERIES = {
     "parts_without_description": sourcing.parts_without_description,
     "fill_revenue_defaults": products.fill_revenue_defaults,
     "scv_flag_defaults": sourcing.scv_flag_defaults,
+    "resolve_sheet_aliases": ingest.resolve_sheet_aliases,
+    "cross_submission_partners": submissions.cross_submission_partners,
 }
 
 
@@ -159,3 +163,45 @@ def test_row_rules_match_reference_sql(spark, row_rule_reference, name):
     expected = [r[1:] for r in rows if r[0] == name]
     got = ROW_RULE_QUERIES[name](spark, folder).collect()
     assert rows_key(got) == rows_key(expected)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_distinct_part_estimates_are_within_five_percent(spark, data_dir, folder_name):
+    folder = os.path.join(data_dir, folder_name)
+    exact = dict(duck_rows(folder, """
+        WITH f AS (SELECT DISTINCT file_id, submission_id FROM landed_files),
+        p AS (SELECT partner_part_number, file_id FROM sourcing UNION ALL
+              SELECT partner_part_number, file_id FROM part_sites)
+        SELECT f.submission_id, count(DISTINCT p.partner_part_number) FROM p JOIN f USING (file_id)
+        WHERE p.partner_part_number IS NOT NULL GROUP BY 1"""))
+    got = {r.submission_id: r.distinct_parts for r in combined.approx_distinct_parts(spark, folder).collect()}
+    assert set(got) == set(exact)
+    for k, v in exact.items():
+        assert abs(got[k] - v) <= 0.05 * v
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_spend_quantiles_are_within_one_percent_of_rank(spark, data_dir, folder_name):
+    folder = os.path.join(data_dir, folder_name)
+    values = duck_rows(folder, """
+        SELECT part_category, CAST(trim(replace(replace(annual_spend_on_partner_part, '$', ''), ',', ''), ' ') AS DOUBLE) AS v
+        FROM sourcing WHERE part_category IS NOT NULL
+          AND regexp_full_match(trim(replace(replace(annual_spend_on_partner_part, '$', ''), ',', ''), ' '), '[+-]?[0-9]+(\\.[0-9]+)?')
+          AND TRY_CAST(trim(replace(replace(annual_spend_on_partner_part, '$', ''), ',', ''), ' ') AS DECIMAL(38, 12)) >= 0
+          AND TRY_CAST(trim(replace(replace(annual_spend_on_partner_part, '$', ''), ',', ''), ' ') AS DECIMAL(38, 12)) < 1000000000000""")
+    by_cat = {}
+    for cat, v in values:
+        by_cat.setdefault(cat, []).append(v)
+    got = {r.part_category: r for r in combined.approx_spend_quantiles(spark, folder).collect()}
+    assert set(got) == set(by_cat)
+    for cat, vs in by_cat.items():
+        vs.sort()
+        n = len(vs)
+        assert got[cat].spends == n
+        for q, est in ((0.5, got[cat].p50), (0.9, got[cat].p90)):
+            target = math.ceil(q * n)
+            lo = bisect.bisect_left(vs, est) + 1
+            hi = bisect.bisect_right(vs, est)
+            tol = math.ceil(0.01 * n)
+            assert est in vs
+            assert lo - tol <= target <= hi + tol
