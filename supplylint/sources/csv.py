@@ -44,6 +44,11 @@ def write_csv_per_file(df: DataFrame, path: str, key: str = "file_id") -> None:
     )
 
 
+def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
+    """Write a table as header CSV files with the same quoting rules."""
+    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+
+
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str], key: str | None = "file_id") -> DataFrame:
     """Read header CSV files as text columns; a missing path raises.  With ``key``,
     the folder name ``key=<value>`` supplies that column as a bigint."""
