@@ -32,9 +32,13 @@ def join_group_stats(
     null_safe: bool = True,
     tag: str = "g",
     source: DataFrame | None = None,
+    finish: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Add per-group aggregates to every row of a group.
 
+    With ``finish``, the aggregates are not kept: the named columns are computed from
+    them instead, in the same projection (plans stay short to analyse).
+
     Groups are (submission_id, *keys); with ``null_safe`` NULL key values form a group
     of their own.  Only rows satisfying ``where`` feed the aggregates; rows outside any
     aggregated group get NULL statistics.  The statistics are computed over ``source``
@@ -50,7 +54,11 @@ def join_group_stats(
     cond = F.col(_SUB).eqNullSafe(F.col(f"__{tag}_s"))
     for k, t in zip(keys, tmp):
         cond = cond & eq(F.col(k), F.col(t))
-    return df.join(stats, cond, "left").drop(f"__{tag}_s", *tmp)
+    joined = df.join(stats, cond, "left")
+    keep = [F.col(c) for c in df.columns]
+    if finish is None:
+        return joined.select(*keep, *[F.col(n) for n in aggs])
+    return joined.select(*keep, *[v.alias(n) for n, v in finish.items()])
 
 
 def mark_repeats(
@@ -65,13 +73,18 @@ def mark_repeats(
     later (``keep="last"``) row of the same submission with equal keys, NULLs equal.
     Only rows satisfying ``where`` take part."""
     pick = F.min if keep == "first" else F.max
-    out = join_group_stats(
-        df, keys, {f"__{flag}_pos": pick(order_key())}, where=where, tag=flag, source=source
-    )
     cond = F.col(f"__{flag}_pos") != order_key()
     if where is not None:
         cond = where & cond
-    return out.withColumn(flag, F.coalesce(cond, F.lit(False))).drop(f"__{flag}_pos")
+    return join_group_stats(
+        df,
+        keys,
+        {f"__{flag}_pos": pick(order_key())},
+        where=where,
+        tag=flag,
+        source=source,
+        finish={flag: F.coalesce(cond, F.lit(False))},
+    )
 
 
 def mark_group_size(
@@ -103,7 +116,11 @@ def mark_conflict(
     if not null_safe:
         for k in keys:
             where = where & F.col(k).isNotNull()
-    out = join_group_stats(
+    fired = F.col(f"__{flag}_lo") != F.col(f"__{flag}_hi")
+    if not null_safe:
+        for k in keys:
+            fired = F.col(k).isNotNull() & fired
+    return join_group_stats(
         df,
         keys,
         {f"__{flag}_lo": F.min(v), f"__{flag}_hi": F.max(v)},
@@ -111,11 +128,5 @@ def mark_conflict(
         null_safe=null_safe,
         tag=flag,
         source=src,
-    )
-    fired = F.col(f"__{flag}_lo") != F.col(f"__{flag}_hi")
-    if not null_safe:
-        for k in keys:
-            fired = F.col(k).isNotNull() & fired
-    return out.withColumn(flag, F.coalesce(fired, F.lit(False))).drop(
-        f"__{flag}_lo", f"__{flag}_hi"
+        finish={flag: F.coalesce(fired, F.lit(False))},
     )

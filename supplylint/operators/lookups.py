@@ -50,8 +50,8 @@ def mark_found(
         lc = F.col(lcol) if isinstance(lcol, str) else lcol
         cond = cond & (lc == F.col(t))
     joined = df.join(keys, cond, "left")
-    return joined.withColumn(flag, F.coalesce(F.col(f"__{flag}_hit"), F.lit(False))).drop(
-        f"__{flag}_s", f"__{flag}_hit", *tmp
+    return joined.select(
+        *[F.col(c) for c in df.columns], F.coalesce(F.col(f"__{flag}_hit"), F.lit(False)).alias(flag)
     )
 
 
@@ -75,9 +75,10 @@ def mark_presence(df: DataFrame, wb: Workbooks, sheets: Sequence[str]) -> DataFr
     """Add ``has_<sheet>`` columns (false when the submission has no such rows)."""
     pres = sheet_presence(wb, sheets).withColumnRenamed(_SUB, "__pres_s")
     joined = df.join(pres, F.col(_SUB) == F.col("__pres_s"), "left")
-    for s in sheets:
-        joined = joined.withColumn(f"has_{s}", F.coalesce(F.col(f"has_{s}"), F.lit(False)))
-    return joined.drop("__pres_s")
+    return joined.select(
+        *[F.col(c) for c in df.columns],
+        *[F.coalesce(F.col(f"has_{s}"), F.lit(False)).alias(f"has_{s}") for s in sheets],
+    )
 
 
 def mark_in_picklist(df: DataFrame, values: DataFrame, column: str, flag: str) -> DataFrame:
@@ -89,6 +90,6 @@ def mark_in_picklist(df: DataFrame, values: DataFrame, column: str, flag: str) -
         f"__{flag}_hit", F.lit(True)
     )
     joined = df.join(F.broadcast(vals), F.col(column) == F.col(f"__{flag}_v"), "left")
-    return joined.withColumn(flag, F.coalesce(F.col(f"__{flag}_hit"), F.lit(False))).drop(
-        f"__{flag}_v", f"__{flag}_hit"
+    return joined.select(
+        *[F.col(c) for c in df.columns], F.coalesce(F.col(f"__{flag}_hit"), F.lit(False)).alias(flag)
     )

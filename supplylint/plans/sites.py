@@ -7,7 +7,7 @@ six address fields; a site number should name exactly one identity and vice vers
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..catalog import SHEET_COLUMNS, SITE_ACTIVITY_LIST
@@ -67,6 +67,10 @@ def _identity_conflicts(df: DataFrame, base: DataFrame) -> DataFrame:
     ident = F.struct(*[F.col(c) for c in IDENTITY])
     # Identities are compared as a whole (NULL fields equal) through struct ordering:
     # the least and greatest identity of a number differ exactly when two differ.
+
+    def differ(lo: str, hi: str) -> Column:
+        return F.coalesce(F.col(lo) != F.col(hi), F.lit(False))
+
     df = join_group_stats(
         df,
         ["site_number"],
@@ -75,6 +79,7 @@ def _identity_conflicts(df: DataFrame, base: DataFrame) -> DataFrame:
         null_safe=False,
         tag="num",
         source=base,
+        finish={"number_conflict": F.col("site_number").isNotNull() & differ("__n_lo", "__n_hi")},
     )
     df = join_group_stats(
         df,
@@ -84,8 +89,9 @@ def _identity_conflicts(df: DataFrame, base: DataFrame) -> DataFrame:
         null_safe=True,
         tag="ident",
         source=base,
+        finish={"identity_conflict": differ("__i_lo", "__i_hi")},
     )
-    df = join_group_stats(
+    return join_group_stats(
         df,
         ["site_duns_number"],
         {"__d_lo": F.min("site_number"), "__d_hi": F.max("site_number")},
@@ -93,22 +99,7 @@ def _identity_conflicts(df: DataFrame, base: DataFrame) -> DataFrame:
         null_safe=False,
         tag="duns",
         source=base,
-    )
-    return (
-        df.withColumn(
-            "number_conflict",
-            F.col("site_number").isNotNull()
-            & F.coalesce(F.col("__n_lo") != F.col("__n_hi"), F.lit(False)),
-        )
-        .withColumn(
-            "identity_conflict", F.coalesce(F.col("__i_lo") != F.col("__i_hi"), F.lit(False))
-        )
-        .withColumn(
-            "duns_conflict",
-            F.col("site_duns_number").isNotNull()
-            & F.coalesce(F.col("__d_lo") != F.col("__d_hi"), F.lit(False)),
-        )
-        .drop("__n_lo", "__n_hi", "__i_lo", "__i_hi", "__d_lo", "__d_hi")
+        finish={"duns_conflict": F.col("site_duns_number").isNotNull() & differ("__d_lo", "__d_hi")},
     )
 
 

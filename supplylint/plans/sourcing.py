@@ -26,7 +26,12 @@ CONFLICT_RULES = ("part_category_unique", "multiple_description", "multiple_spen
 def _split_totals(df: DataFrame, base: DataFrame) -> DataFrame:
     """Per submission and part: how many splits are numbers and their exact total."""
     v = V.to_number("split")
-    out = join_group_stats(
+    bad = (F.col("__split_n") > F.lit(0)) & (
+        F.col("__split_big")
+        | F.col("__split_total").isNull()
+        | (F.col("__split_total") != F.lit(100))
+    )
+    return join_group_stats(
         df,
         ["part_number"],
         {
@@ -38,15 +43,8 @@ def _split_totals(df: DataFrame, base: DataFrame) -> DataFrame:
         null_safe=False,
         tag="split",
         source=base,
+        finish={"split_sum_bad": F.col("part_number").isNotNull() & F.coalesce(bad, F.lit(False))},
     )
-    bad = (F.col("__split_n") > F.lit(0)) & (
-        F.col("__split_big")
-        | F.col("__split_total").isNull()
-        | (F.col("__split_total") != F.lit(100))
-    )
-    return out.withColumn(
-        "split_sum_bad", F.col("part_number").isNotNull() & F.coalesce(bad, F.lit(False))
-    ).drop("__split_n", "__split_total", "__split_big")
 
 
 def sourcing_suite(wb: Workbooks) -> Suite:
