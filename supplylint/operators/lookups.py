@@ -36,15 +36,11 @@ def mark_found(
     (submission, *right) tuple of some parent row.  NULL key parts never match."""
     tmp = [f"__{flag}_k{i}" for i in range(len(right))]
     p = parent if parent_where is None else parent.where(parent_where)
-    keys = (
-        p.select(
-            F.col(_SUB).alias(f"__{flag}_s"),
-            *[(F.col(r) if isinstance(r, str) else r).alias(t) for r, t in zip(right, tmp)],
-        )
-        .dropna(subset=tmp)
-        .distinct()
-        .withColumn(f"__{flag}_hit", F.lit(True))
-    )
+    # One aggregate gives the distinct key tuples; tuples with a NULL part never match.
+    keys = p.groupBy(
+        F.col(_SUB).alias(f"__{flag}_s"),
+        *[(F.col(r) if isinstance(r, str) else r).alias(t) for r, t in zip(right, tmp)],
+    ).agg(F.lit(True).alias(f"__{flag}_hit"))
     cond = F.col(_SUB) == F.col(f"__{flag}_s")
     for lcol, t in zip(left, tmp):
         lc = F.col(lcol) if isinstance(lcol, str) else lcol
@@ -86,9 +82,7 @@ def mark_in_picklist(df: DataFrame, values: DataFrame, column: str, flag: str) -
 
     The picklist is shared by all submissions and has a fixed size that does not grow
     with the data, so it is broadcast."""
-    vals = values.select(F.col("value").alias(f"__{flag}_v")).distinct().withColumn(
-        f"__{flag}_hit", F.lit(True)
-    )
+    vals = values.groupBy(F.col("value").alias(f"__{flag}_v")).agg(F.lit(True).alias(f"__{flag}_hit"))
     joined = df.join(F.broadcast(vals), F.col(column) == F.col(f"__{flag}_v"), "left")
     return joined.select(
         *[F.col(c) for c in df.columns], F.coalesce(F.col(f"__{flag}_hit"), F.lit(False)).alias(flag)

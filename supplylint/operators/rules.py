@@ -91,8 +91,7 @@ def findings(
     fired = F.array_compact(
         F.array(*[F.when(r.condition, F.struct(*fields(r))) for r in rules])
     )
-    out = df.select(*[F.col(c) for c in keep], F.explode(fired).alias("__f"))
-    return out.select(*keep, "__f.*")
+    return df.select(*[F.col(c) for c in keep], F.inline(fired))
 
 
 def joined_keys(rules: Sequence[Rule], severity: str) -> Column:
