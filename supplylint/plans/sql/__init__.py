@@ -68,6 +68,7 @@ SQL_FILES: dict[str, str] = {
     "site_link_reach": "site_reach.sql",
     "resolve_sheet_aliases": "sheet_aliases.sql",
     "cross_submission_partners": "cross_submission_partners.sql",
+    "missing_columns": "missing_columns.sql",
 }
 
 

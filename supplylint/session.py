@@ -38,10 +38,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "suppl
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting names shared storage and is used as is.  Only when it is
-    unset (a local test session) is a fresh private folder created for this run."""
+    On a cluster the setting names shared storage and is used as is; a cluster session
+    without it is refused, since a machine-local folder would not survive the loss of
+    an executor.  Only a local session without the setting (tests) gets a fresh
+    private folder for this run."""
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder for this cluster session")
         current = tempfile.mkdtemp(prefix="supplylint-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
