@@ -19,7 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .context import Workbooks
+from ..catalog import SHEETS
+from .context import Workbooks, all_sheet_rows
 
 _SUB = "submission_id"
 
@@ -51,26 +52,25 @@ def mark_found(
     )
 
 
-def sheet_presence(wb: Workbooks, sheets: Sequence[str]) -> DataFrame:
-    """Per submission, ``has_<sheet>`` for each listed sheet: true when the submission
-    has at least one row (blank rows included) in that sheet table."""
-    frames = [
-        wb.table(s).select("file_id").distinct().withColumn("__sheet", F.lit(s)) for s in sheets
-    ]
-    ids = frames[0]
-    for f in frames[1:]:
-        ids = ids.unionByName(f)
-    files = wb.files().select("file_id", _SUB)
-    per_sub = ids.join(files, "file_id").groupBy(_SUB).agg(
-        *[F.max(F.col("__sheet") == F.lit(s)).alias(f"has_{s}") for s in sheets]
-    )
-    return per_sub
+def sheet_presence(wb: Workbooks) -> DataFrame:
+    """Per submission, ``has_<sheet>`` for every sheet: true when the submission has at
+    least one row (blank rows included) in that sheet table.  Built once per set of
+    tables and shared by every suite, so the plan holds one copy of it."""
+    key = "__presence"
+    if key not in wb._cache:
+        ids = all_sheet_rows(wb).groupBy("sheet", "file_id").agg(F.lit(True).alias("__any"))
+        files = wb.files().select("file_id", _SUB)
+        wb._cache[key] = (
+            ids.join(files, "file_id")
+            .groupBy(F.col(_SUB).alias("__pres_s"))
+            .agg(*[F.max(F.col("sheet") == F.lit(s)).alias(f"has_{s}") for s in SHEETS])
+        )
+    return wb._cache[key]
 
 
 def mark_presence(df: DataFrame, wb: Workbooks, sheets: Sequence[str]) -> DataFrame:
     """Add ``has_<sheet>`` columns (false when the submission has no such rows)."""
-    pres = sheet_presence(wb, sheets).withColumnRenamed(_SUB, "__pres_s")
-    joined = df.join(pres, F.col(_SUB) == F.col("__pres_s"), "left")
+    joined = df.join(sheet_presence(wb), F.col(_SUB) == F.col("__pres_s"), "left")
     return joined.select(
         *[F.col(c) for c in df.columns],
         *[F.coalesce(F.col(f"has_{s}"), F.lit(False)).alias(f"has_{s}") for s in sheets],
