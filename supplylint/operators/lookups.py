@@ -39,18 +39,30 @@ def mark_found(
     # One aggregate gives the distinct key tuples; tuples with a NULL part never match.
     keys = p.groupBy(
         F.col(_SUB).alias(f"__{flag}_s"),
-        *[(F.col(r) if isinstance(r, str) else r).alias(t) for r, t in zip(right, tmp)],
+        *[F.concat(F.lit("v"), F.col(r) if isinstance(r, str) else r).alias(t) for r, t in zip(right, tmp)],
     ).agg(F.lit(True).alias(f"__{flag}_hit"))
     cond = F.col(_SUB) == F.col(f"__{flag}_s")
     for lcol, t in zip(left, tmp):
         lc = F.col(lcol) if isinstance(lcol, str) else lcol
-        cond = cond & (lc == F.col(t))
+        cond = cond & (null_spread_key(lc) == F.col(t))
     joined = df.join(keys, cond, "left")
     return joined.select(
         *[F.col(c) for c in df.columns], F.coalesce(F.col(f"__{flag}_hit"), F.lit(False)).alias(flag)
     )
 
 
+def null_spread_key(c: Column) -> Column:
+    """A sheet row's join key that spreads NULLs: a filled value becomes ``v`` +
+    value (as the parent keys are written), a NULL becomes ``n`` + a hash of the row,
+    which matches nothing.  Rows with a NULL key (often most rows, for an optional
+    column) are then hashed across all partitions of a shuffle join instead of all
+    landing in the one partition of NULL."""
+    row = F.xxhash64(F.col("file_id"), F.col("row_no"))
+    return F.when(c.isNull(), F.concat(F.lit("n"), row.cast("string"))).otherwise(
+        F.concat(F.lit("v"), c)
+    )
+
+
 def sheet_presence(wb: Workbooks, sheets: Sequence[str]) -> DataFrame:
     """Per submission, ``has_<sheet>`` for each listed sheet: true when the submission
     has at least one row (blank rows included) in that sheet table."""
