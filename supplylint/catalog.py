@@ -1,7 +1,7 @@
 """The ten sheet types of a supply-chain workbook and the tab names they land under.
 
 Every sheet table stores its cells as raw text, keyed by ``file_id`` (the landed sheet
-file) and ``row_no`` (the spreadsheet row).  The lists below are the contract of the
+file) and ``row_no`` (the spreadsheet row).  The lists below describe the layout of the
 workbook template: which tab carries which sheet, and which columns each sheet has.
 """
 
