@@ -56,15 +56,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in Python workers (as ``--py-files`` would).
 
-    Steps that run Python on executors (workbook reading and writing) call this; it
-    zips the package once per application into the checkpoint folder."""
+    Steps that run Python on executors call this; it zips the package once per
+    application and hands the file to Spark, which copies it to every executor."""
     app = spark.sparkContext.applicationId
     if spark.conf.get("supplylint.shipped", "") == app:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    folder = os.path.join(ensure_checkpoint_dir(spark), "_library", app)
-    os.makedirs(folder, exist_ok=True)
-    target = os.path.join(folder, "supplylint.zip")
+    target = os.path.join(tempfile.mkdtemp(prefix="supplylint-ship-"), "supplylint.zip")
     with zipfile.ZipFile(target, "w") as z:
         for here, _, files in os.walk(root):
             for name in files:
