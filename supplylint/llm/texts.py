@@ -106,9 +106,9 @@ def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the texts' words (split at ASCII white space, A-Z in lower case), and
-    the number of words before each text."""
+def word_hashes(column: pa.Array, splits: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the texts' words (A-Z in lower case), and the number of words before
+    each text.  ``splits`` says which bytes separate words: ASCII white space if not given."""
     data, offsets = flat(column)
-    starts, ends, bounds = spans(~IS_SPACE[data], offsets)
+    starts, ends, bounds = spans(~splits[data], offsets)
     return range_hash(prefix_hash(LOWER[data]), starts, ends), bounds
