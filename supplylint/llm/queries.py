@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplylint.llm import exact_dedup, simhash
+from supplylint.llm import bpe, embedding_dedup, exact_dedup, licenses, line_dedup, mixing, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,3 +23,39 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in two bits or fewer."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle=3, max_bits=2)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document by a model trained on four fifths of the labels."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.fit(docs, _table(spark, folder, "labels"), ~held_out)
+    scored = model.score(docs.select("doc_id", "text"))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of every document's encoded and decoded text."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    coded = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), path, decoded=True)
+    return coded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def lines_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the line runs that occur earlier in the corpus."""
+    return line_dedup.drop_repeated_lines(_table(spark, folder, "documents"))
+
+
+def mixture_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampling probability and draw of every document, by source, language and topic."""
+    return mixing.sampled(_table(spark, folder, "documents")).drop("hash")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in every document."""
+    return licenses.find_licenses(_table(spark, folder, "documents"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of vectors with a cosine of 0.9 or more."""
+    return embedding_dedup.near_vectors(_table(spark, folder, "embeddings"))
