@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplylint.llm import bpe, embedding_dedup, exact_dedup, licenses, line_dedup, mixing, simhash, toxicity
+from supplylint.llm import bpe, embedding_dedup, exact_dedup, licenses, line_dedup, lm_scoring, mixing, simhash, toxicity, word_baseline
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,15 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of vectors with a cosine of 0.9 or more."""
     return embedding_dedup.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability by byte contexts, beside that by word counts;
+    both learn from six sevenths of the documents."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    scored = lm_scoring.score(docs, lm_scoring.fit(docs.where(~held_out)))
+    words = word_baseline.word_scores(docs, ~held_out)
+    return scored.join(words, (F.coalesce("doc_id", F.lit(-(1 << 63))) == words["id"]) & (scored["hash"] == words["hash"])).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
