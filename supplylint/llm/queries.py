@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplylint.llm import bpe, embedding_dedup, exact_dedup, licenses, line_dedup, lm_scoring, mixing, simhash, toxicity, word_baseline
+from supplylint.llm import bpe, embedding_dedup, exact_dedup, licenses, line_dedup, lm_scoring, mixing, repeats, simhash, toxicity, word_baseline
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +71,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.join(words, (F.coalesce("doc_id", F.lit(-(1 << 63))) == words["id"]) & (scored["hash"] == words["hash"])).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 50-byte strings that earlier documents contain."""
+    left = repeats.drop_repeats(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
