@@ -72,7 +72,7 @@ def _repeated(docs: DataFrame, parts: int) -> np.ndarray:
     width = FILTER_BITS // parts // 8 * 8
 
     def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, limit=8 << 20):
+        for piece in slices(batches, limit=3 << 20):
             data, offsets = flat(piece.column("text"))
             _, _, hashes, text = segments(data, offsets)
             order = np.lexsort([text, hashes])
@@ -118,7 +118,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        for piece in slices(batches, limit=8 << 20):
+        for piece in slices(batches, limit=3 << 20):
             data, offsets = flat(piece.column("text"))
             first, count, hashes, text = segments(data, offsets)
             part, rest = _split(hashes, parts)

@@ -110,8 +110,14 @@ def test_license_notices_are_found_where_they_stand(spark):
 
 def test_language_model_beats_words_on_held_out_text(spark):
     r = random.Random(11)
-    parts = ["ba", "no"]
-    texts = [" ".join("".join(r.choice(parts) for _ in range(r.randint(6, 12))) for _ in range(200)) for _ in range(60)]
+    order = [sentence(r, 1) for _ in range(25)]  # each word mostly follows a certain one
+    texts = []
+    for _ in range(60):
+        at, words = 0, []
+        for _ in range(200):
+            at = r.randrange(25) if r.random() < 0.1 else (at + 1) % 25
+            words.append(order[at])
+        texts.append(" ".join(words))
     docs = table(spark, [*texts, None, ""])
     training = docs.doc_id % 6 != 0
     scores = {x.doc_id: x for x in lm_scoring.score(docs, lm_scoring.fit(docs.where(training))).collect()}
