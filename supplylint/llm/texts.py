@@ -58,6 +58,17 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Integers as compressed bytes; ascending ones take the least room."""
+    steps = np.diff(values, prepend=values.dtype.type(0))
+    return len(values).to_bytes(8, "little") + pa.compress(steps.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(raw: bytes, kind: type) -> np.ndarray:
+    size = int.from_bytes(raw[:8], "little") * np.dtype(kind).itemsize
+    return np.cumsum(np.frombuffer(pa.decompress(raw[8:], size, "zstd", asbytes=True), kind), dtype=kind)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every output bit depends on every input bit."""
     h = h ^ (h >> np.uint64(30))

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplylint.llm.texts import cut, slices, word_hashes
+from supplylint.llm.texts import cut, pack, slices, unpack, word_hashes
 from supplylint.session import ship_library
 
 CHUNK_BYTES = 8 << 20
@@ -31,7 +31,7 @@ def _chunks(docs: DataFrame, parts: int) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def row(part: int, *arrays: np.ndarray) -> pa.RecordBatch:
-            columns = [pa.array([a.tobytes()], pa.binary()) for a in arrays]
+            columns = [pa.array([pack(a)], pa.binary()) for a in arrays]
             return pa.RecordBatch.from_arrays([pa.array([chunk], pa.int64()), pa.array([part], pa.int32()), *columns], names)
 
         chunk = TaskContext.get().partitionId() << 32
@@ -81,16 +81,17 @@ def word_scores(docs: DataFrame, training: Column) -> DataFrame:
         rows = [r for b in batches for r in zip(*(b.column(c).to_pylist() for c in ("chunk", "texts", "words", "counts")), strict=True)]
         if not rows:
             return
-        hashes = np.frombuffer(b"".join(r[1] for r in rows), np.uint64)
+        sent = [unpack(r[1], np.uint64) for r in rows]
+        hashes = np.concatenate(sent)
         known, number = np.unique(hashes, return_inverse=True)
-        total = np.bincount(number, np.frombuffer(b"".join(r[3] for r in rows), np.int32), len(known)).astype(np.int64)
+        total = np.bincount(number, np.concatenate([unpack(r[3], np.int32) for r in rows]), len(known)).astype(np.int64)
         facts = (int(total.sum()), int(np.count_nonzero(total)))
         at = 0
-        for i, (chunk, own, words, _) in enumerate(rows):
-            n = len(own) // 8
+        for i, (chunk, _, words, _) in enumerate(rows):
+            n = len(sent[i])
             found = total[number[at : at + n]]
             at += n
-            columns = [[chunk], [words], [found.tobytes()], [facts[0] if i == 0 else 0], [facts[1] if i == 0 else 0]]
+            columns = [[chunk], [words], [pack(found)], [facts[0] if i == 0 else 0], [facts[1] if i == 0 else 0]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64()), strict=True)],
                 ["chunk", "words", "totals", "tokens", "distinct"],
@@ -109,15 +110,15 @@ def word_scores(docs: DataFrame, training: Column) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 r = {c: batch.column(c)[i].as_py() for c in batch.schema.names}
-                at = np.frombuffer(b"".join(a["words"] for a in r["answers"]), np.int32)
+                at = np.concatenate([unpack(a["words"], np.int32) for a in r["answers"]])
                 totals = np.zeros(len(at), np.int64)
-                totals[at] = np.frombuffer(b"".join(a["totals"] for a in r["answers"]), np.int64)
-                c = totals[np.frombuffer(r["words"], np.int32)]
-                n = np.frombuffer(r["counts"], np.int32)
-                sizes = np.frombuffer(r["sizes"], np.int32)
+                totals[at] = np.concatenate([unpack(a["totals"], np.int64) for a in r["answers"]])
+                c = totals[unpack(r["words"], np.int32)]
+                n = unpack(r["counts"], np.int32)
+                sizes = unpack(r["sizes"], np.int32)
                 text = np.repeat(np.arange(len(sizes)), sizes)
                 add_up = lambda w, text=text, k=len(sizes): np.bincount(text, w, k)
-                columns = [np.frombuffer(r["ids"], np.int64), np.frombuffer(r["texts"], np.int64)]
+                columns = [unpack(r["ids"], np.int64), unpack(r["texts"], np.int64)]
                 columns += [add_up(n).astype(np.int64), add_up(n * (c > 0)).astype(np.int64), add_up(n * (np.log10(c + 1) - floor))]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["id", "hash", "n_tokens", "n_known", "base_score"])
 
