@@ -56,6 +56,13 @@ def _split(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     return (hashes % np.uint64(parts)).astype(np.int64), (hashes // np.uint64(parts)).astype(np.uint32)
 
 
+def _strings(counts: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Hashes of all strings of the segments that lie end to end in ``data``."""
+    size = counts.astype(np.int64) + LENGTH - 1
+    begin = np.arange(counts.sum()) + np.repeat(np.cumsum(size) - size - np.cumsum(counts) + counts, counts)
+    return range_hash(prefix_hash(data), begin, begin + LENGTH)
+
+
 def _by_part(part: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(part, kind="stable")
     cuts = np.searchsorted(part[order], np.arange(parts + 1))
@@ -144,11 +151,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             ids, keys, at, counts = join(0, np.int64), join(1, np.int64), join(3, np.int64), join(4, np.int32).astype(np.int64)
             before = np.cumsum([0, *(len(r[0]) // 8 for r in rows)])
             text = join(2, np.int32) + np.repeat(before[:-1], [len(r[2]) // 4 for r in rows])
-            size = counts + LENGTH - 1
-            starts = np.cumsum(size) - size
             inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            begin = np.repeat(starts, counts) + inner
-            strings = range_hash(prefix_hash(join(5, np.uint8)), begin, begin + LENGTH)
+            strings = np.concatenate([_strings(np.frombuffer(r[4], np.int32), np.frombuffer(r[5], np.uint8)) for r in rows])
             owner = ids[np.repeat(text, counts)]
             order = np.argsort(strings)
             runs = np.flatnonzero(np.concatenate([[True], strings[order][1:] != strings[order][:-1]]))
