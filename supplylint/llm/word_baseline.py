@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from supplylint.llm.texts import cut, pack, slices, unpack, word_hashes
 from supplylint.session import ship_library
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 # Stands for the end of a text among the word hashes.
 _END = np.uint64(0x0E4D0E4D0E4D0E4D)
 
