@@ -68,9 +68,13 @@ def to_number(c: Column | str) -> Column:
     """The cell as an exact decimal when it is a number; NULL otherwise.
 
     Values too large for the decimal type parse as NULL although they are numbers;
-    use :func:`is_number` to tell them apart."""
+    use :func:`is_number` to tell them apart.  Of more than 18 decimals, those from the
+    18th on become a single 1 unless all are zero: rounding to fewer places and
+    comparisons with shorter numbers then give what the full value would."""
     t = F.trim(_c(c))
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(NUMBER_TYPE))
+    short = F.regexp_replace(t, r"(\.[0-9]{17})[0-9]*[1-9][0-9]*\z", "$11")
+    exact = F.when(F.length(t) > 19, F.when(t.rlike(r"\.[0-9]{19}"), F.regexp_replace(short, r"(\.[0-9]{18})0+\z", "$1")).otherwise(t)).otherwise(t)
+    return F.when(t.rlike(NUMBER_PATTERN), exact.try_cast(NUMBER_TYPE))
 
 
 def number_in(c: Column | str, lo, hi, hi_open: bool = False) -> Column:

@@ -36,27 +36,29 @@ LIGATURES = (("ß", "ss"), ("æ", "ae"), ("œ", "oe"), ("ø", "o"), ("þ", "th")
 LEGAL_FORMS = (
     "inc", "incorporated", "llc", "ltd", "limited", "co", "company", "corp", "corporation",
     "gmbh", "ag", "kg", "sa", "sas", "sarl", "srl", "spa", "bv", "nv", "plc", "pty", "oy",
-    "ab", "as", "kk", "pte", "lp", "llp", "sro", "kft", "sp", "z", "oo", "sl", "group",
+    "ab", "as", "a s", "kk", "pte", "lp", "llp", "sro", "kft", "sp", "z", "oo", "sl", "group",
     "holding", "holdings",
 )
 
 
 def fold_name(name: Column) -> Column:
-    """The ``name`` match key described above; NULL when nothing is left."""
+    """The ``name`` match key described above; NULL for a blank name, and the name
+    itself when nothing else is left."""
     s = V.name_key(name)
     s = F.translate(s, ACCENTED, PLAIN)
     for a, b in LIGATURES:
         s = F.replace(s, F.lit(a), F.lit(b))
-    s = F.trim(F.regexp_replace(F.replace(s, F.lit("."), F.lit("")), "[^a-z0-9]+", " "))
+    s = F.trim(F.regexp_replace(F.replace(s, F.lit("."), F.lit("")), r"[^\p{L}\p{M}\p{N}]+", " "))
     legal = "|".join(LEGAL_FORMS)
     s = F.trim(F.regexp_replace(s, f"(\\s+({legal}))+$", ""))
-    return F.when(s != F.lit(""), s)
+    return F.when(s != F.lit(""), s).otherwise(V.name_key(name))
 
 
 def spelling(key: Column) -> Column:
-    """A key with ue, oe and ae spelt as one vowel and doubled letters collapsed."""
+    """A key with ue, oe and ae spelt as one vowel and doubled letters collapsed.
+    Digits stay as they are: numbers tell partners apart."""
     s = F.regexp_replace(key, "([uoa])e", "$1")
-    return F.regexp_replace(s, "(.)\\1+", "$1")
+    return F.regexp_replace(s, "([^0-9])\\1+", "$1")
 
 
 def sorted_words(key: Column) -> Column:
@@ -82,7 +84,7 @@ def name_identities(names: DataFrame) -> DataFrame:
     )
     labels = connected_components(edges)
     names_in = labels.where(F.col("v").startswith("n:")).select(
-        F.substring("v", 3, 1_000_000).alias("k"), "label"
+        F.expr("substring(v, 3)").alias("k"), "label"
     )
     ident = names_in.groupBy("label").agg(F.min("k").alias("partner_id"))
     return keyed.join(names_in, "k").join(ident, "label").select("partner_name", "k", "partner_id")

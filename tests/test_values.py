@@ -103,3 +103,12 @@ def test_name_key_folds_case_and_white_space(spark):
     values = ["  Acme  Metals\t", "ACME METALS", "Ácme Metals", "   ", None]
     got = evaluate(spark, values, V.name_key)
     assert got == ["acme metals", "acme metals", "ácme metals", None, None]
+
+
+def test_numbers_with_more_decimals_than_the_type_holds(spark):
+    texts = ["10.00499999999999999999", "10.00500000000000000000", "1.00000000000000000001", "-2.50000000000000000000000", "0.123456789012345678"]
+    df = spark.createDataFrame([(t,) for t in texts], "c string")
+    got = df.select(V.to_score("c").alias("score"), V.number_in("c", 0, 1).alias("inside"), V.to_number("c").cast("string").alias("n")).collect()
+    assert [str(r.score) for r in got] == ["10.00", "10.01", "1.00", "-2.50", "0.12"]
+    assert [r.inside for r in got] == [False, False, False, False, True]
+    assert got[4].n == "0.123456789012345678"
