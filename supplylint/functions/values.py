@@ -77,6 +77,25 @@ def to_number(c: Column | str) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), exact.try_cast(NUMBER_TYPE))
 
 
+def number_order(c: Column | str) -> Column:
+    """A key that orders cells as the numbers they hold, whatever their length; NULL for
+    other cells.  It holds the sign, the length of the whole part, and the digits; those
+    of a negative number are mirrored, so that larger ones come first."""
+    t = F.trim(_c(c))
+    whole = F.regexp_extract(t, r"^[+-]?0*([0-9]*)", 1)
+    fraction = F.regexp_extract(t, r"\.([0-9]*?)0*\z", 1)
+    negative = t.startswith("-") & ((whole != F.lit("")) | (fraction != F.lit("")))
+
+    def mirrored(digits: Column) -> Column:
+        return F.translate(digits, "0123456789", "9876543210")
+
+    def key(sign: int, size: Column, whole: Column, fraction: Column) -> Column:
+        return F.struct(F.lit(sign).alias("sign"), size.alias("size"), whole.alias("whole"), fraction.alias("fraction"))
+
+    below = key(-1, -F.length(whole), mirrored(whole), F.concat(mirrored(fraction), F.lit("~")))
+    return F.when(t.rlike(NUMBER_PATTERN), F.when(negative, below).otherwise(key(1, F.length(whole), whole, fraction)))
+
+
 def number_in(c: Column | str, lo, hi, hi_open: bool = False) -> Column:
     """True when the cell is a number in [lo, hi] (or [lo, hi) with ``hi_open``)."""
     v = to_number(c)
@@ -153,9 +172,8 @@ def is_alnum(c: Column | str) -> Column:
 
 
 def tier(c: Column | str) -> Column:
-    """The tier level as an int when, trimmed, it is ASCII digits; NULL otherwise."""
-    v = to_whole(c)
-    return F.when(v <= F.lit(2_000_000_000), v.cast("int"))
+    """The tier level when, trimmed, it is ASCII digits; NULL otherwise."""
+    return to_whole(c)
 
 
 def name_key(c: Column | str) -> Column:

@@ -57,7 +57,7 @@ def columns_differ(a: str, b: str) -> Column:
 
 def less_than(a: str, b: str) -> Column:
     """Both are numbers and ``a`` is not below ``b``."""
-    return F.coalesce(V.to_number(a) >= V.to_number(b), F.lit(False))
+    return F.coalesce(V.number_order(a) >= V.number_order(b), F.lit(False))
 
 
 def pattern(column: str, regex: str) -> Column:

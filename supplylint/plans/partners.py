@@ -69,7 +69,7 @@ def _parent_tiers(wb: Workbooks):
         )
         out = df.join(tiers, cond, "left").drop("__pt_s", "__pt_n")
         return out.withColumn(
-            "parent_tiers", F.coalesce(F.col("parent_tiers"), F.array().cast("array<int>"))
+            "parent_tiers", F.coalesce(F.col("parent_tiers"), F.array().cast("array<decimal(38,0)>"))
         )
 
     return helper
@@ -110,7 +110,7 @@ def partners_suite(wb: Workbooks) -> Suite:
             ERROR,
             (t >= F.lit(2))
             & c("higher_tier_partner").isNotNull()
-            & ~F.array_contains(c("parent_tiers"), t - F.lit(1)),
+            & ~F.array_contains(c("parent_tiers"), (t - F.lit(1)).cast("decimal(38,0)")),
             ("parent_tiers",),
         ),
         Rule(
@@ -229,9 +229,3 @@ def merge_partner_duplicates(spark: SparkSession, base: str) -> DataFrame:
         F.col("__first.row_no").alias("first_row_no"),
         *SCORES,
     )
-
-
-def partner_findings_long(spark: SparkSession, base: str) -> DataFrame:
-    wb = Workbooks(spark, base)
-    df, rules = partners_suite(wb).flags(wb.rows("partners"))
-    return findings(df, rules, KEEP)

@@ -110,7 +110,7 @@ def sites_suite(wb: Workbooks) -> Suite:
     name = c("site_emergency_contact_name")
     email = c("site_emergency_contact_email")
     phone = c("site_emergency_contact_work_phone")
-    rec_v, bring_v = V.to_whole("recovery_time"), V.to_whole("alternate_site_bring_up_time")
+    rec_v, bring_v = (F.when(V.is_whole(x), V.number_order(x)) for x in ("recovery_time", "alternate_site_bring_up_time"))
     rules = [
         *[Rule(k, ERROR, c(col).isNull()) for col, k in ADDRESS_RULES],
         Rule(

@@ -80,7 +80,7 @@ QUERIES = {
     "missing_sheets": ingest.missing_sheets,
     "drop_blank_rows": ingest.drop_blank_rows,
     "number_sheet_rows": ingest.number_sheet_rows,
-    "ingest_submissions": ingest.ingest_submissions,
+    "ingest_submissions": ingest.ingest_summary,
     "canonical_headers": ingest.canonical_headers,
     "partner_tier_chains": networks.partner_tier_chains,
     "site_link_reach": networks.site_link_reach,

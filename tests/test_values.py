@@ -112,3 +112,20 @@ def test_numbers_with_more_decimals_than_the_type_holds(spark):
     assert [str(r.score) for r in got] == ["10.00", "10.01", "1.00", "-2.50", "0.12"]
     assert [r.inside for r in got] == [False, False, False, False, True]
     assert got[4].n == "0.123456789012345678"
+
+
+def test_numbers_of_any_length_keep_their_order(spark):
+    ordered = [
+        "-1" + "0" * 45, "-99999999999999999999999.5", "-1.55", "-1.5", "-0.4", "0", "0.3", "7", "10",
+        "10." + "0" * 30 + "1", "123456789012345678901234", "123456789012345678901235", "1" + "0" * 45,
+    ]
+    df = spark.createDataFrame(list(enumerate(ordered)), "i int, v string")
+    got = [r.i for r in df.orderBy(V.number_order("v")).collect()]
+    assert got == list(range(len(ordered)))
+    same = spark.createDataFrame([("-0.0", "0"), (" 007.50", "+7.5"), ("00", "-0")], "a string, b string")
+    assert all(r[0] for r in same.select(V.number_order("a") == V.number_order("b")).collect())
+    assert spark.range(1).select(V.number_order(F.lit("12a"))).first()[0] is None
+
+
+def test_tiers_above_two_billion_are_tiers(spark):
+    assert spark.range(1).select(V.tier(F.lit("3000000000"))).first()[0] == 3_000_000_000
