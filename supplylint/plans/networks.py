@@ -45,6 +45,21 @@ def site_link_reach(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def first_revenue(wb: Workbooks) -> DataFrame:
+    """Per submission and product: the annual revenue of its first product row."""
+    revenue = sum(
+        (F.coalesce(V.to_amount(F.col(f"__first.{q}")).cast("decimal(38,6)"), F.lit(0)) for q in QUARTERS[1:]),
+        F.coalesce(V.to_amount(F.col(f"__first.{QUARTERS[0]}")).cast("decimal(38,6)"), F.lit(0)),
+    )
+    return (
+        wb.rows("products")
+        .where(F.col("product_name").isNotNull())
+        .groupBy("submission_id", "product_name")
+        .agg(F.min(F.struct(order_key().alias("o"), *[F.col(q) for q in QUARTERS])).alias("__first"))
+        .select("submission_id", "product_name", revenue.cast("decimal(38,6)").alias("revenue"))
+    )
+
+
 def sole_source_revenue_exposure(spark: SparkSession, base: str) -> DataFrame:
     """Per product of the bills of materials: its distinct parts, those bought from
     exactly one partner, and the annual revenue of its first product row."""
@@ -67,17 +82,35 @@ def sole_source_revenue_exposure(spark: SparkSession, base: str) -> DataFrame:
             F.count(F.when(F.col("__partners") == F.lit(1), F.lit(1))).alias("sole_source_parts"),
         )
     )
-    revenue = sum(
-        (F.coalesce(V.to_amount(F.col(f"__first.{q}")).cast("decimal(38,6)"), F.lit(0)) for q in QUARTERS[1:]),
-        F.coalesce(V.to_amount(F.col(f"__first.{QUARTERS[0]}")).cast("decimal(38,6)"), F.lit(0)),
-    )
-    first = (
-        wb.rows("products")
-        .where(F.col("product_name").isNotNull())
-        .groupBy("submission_id", "product_name")
-        .agg(F.min(F.struct(order_key().alias("o"), *[F.col(q) for q in QUARTERS])).alias("__first"))
-        .select("submission_id", "product_name", revenue.cast("decimal(38,6)").alias("revenue"))
-    )
-    return parts.join(first, ["submission_id", "product_name"], "left").select(
+    return parts.join(first_revenue(wb), ["submission_id", "product_name"], "left").select(
         "submission_id", "product_name", "parts", "sole_source_parts", "revenue"
     )
+
+
+def site_disruption_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Per submission and site: the partner parts made there, the customer parts and
+    products that need them, and the revenue of those products.
+
+    Every step keeps distinct keys only, so repeated rows neither count nor multiply."""
+    wb = Workbooks(spark, base)
+    site, pair = ["submission_id", "site_number"], ["partner_name", "partner_part_number"]
+    made = wb.rows("part_sites").where(F.col("site_number").isNotNull()).select(*site, *pair).distinct()
+    bought = wb.rows("sourcing").select("submission_id", *pair, "part_number").dropna().distinct()
+    used = wb.rows("bom").select("submission_id", "part_number", "product_name").dropna().distinct()
+    parts = made.join(bought, ["submission_id", *pair]).select(*site, "part_number").distinct()
+    products = parts.join(used, ["submission_id", "part_number"]).select(*site, "product_name").distinct()
+    at_risk = products.join(first_revenue(wb), ["submission_id", "product_name"], "left")
+    counts = [
+        made.groupBy(*site).agg(F.count(F.when(F.col(pair[0]).isNotNull() & F.col(pair[1]).isNotNull(), F.lit(1))).alias("partner_parts")),
+        parts.groupBy(*site).agg(F.count(F.lit(1)).alias("parts")),
+        at_risk.groupBy(*site).agg(F.count(F.lit(1)).alias("products"), F.sum("revenue").alias("revenue")),
+    ]
+    joined = counts[0].join(counts[1], site, "left").join(counts[2], site, "left")
+    zero = F.lit(0).cast("long")
+    return joined.select(
+        *site,
+        "partner_parts",
+        F.coalesce("parts", zero).alias("parts"),
+        F.coalesce("products", zero).alias("products"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(38,6)").alias("revenue"),
+    )

@@ -23,6 +23,8 @@ SQL_FILES: dict[str, str] = {
     "duplicate_products_keep_first": "repeated_product_rows.sql",
     "sheet_row_counts": "sheet_row_counts.sql",
     "submission_scorecard": "submission_scorecard.sql",
+    "site_disruption_impact": "site_disruption.sql",
+    "run_validation_flow": "flow_findings.sql",
     "sole_source_revenue_exposure": "sole_source_exposure.sql",
     "product_recovery_exposure": "product_recovery.sql",
     "partner_spend_summary": "partner_spend.sql",

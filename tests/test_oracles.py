@@ -81,6 +81,8 @@ QUERIES = {
     "drop_blank_rows": ingest.drop_blank_rows,
     "number_sheet_rows": ingest.number_sheet_rows,
     "ingest_submissions": ingest.ingest_summary,
+    "run_validation_flow": combined.run_validation_flow,
+    "site_disruption_impact": networks.site_disruption_impact,
     "canonical_headers": ingest.canonical_headers,
     "partner_tier_chains": networks.partner_tier_chains,
     "site_link_reach": networks.site_link_reach,
