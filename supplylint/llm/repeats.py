@@ -74,6 +74,41 @@ def _batch(names: list[str], values: Iterable) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([v], pa.binary() if isinstance(v, bytes) else pa.int64()) for v in values], names)
 
 
+def _copied(data: np.ndarray, first: np.ndarray, count: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Segments whose whole content a document with a smaller id also has in this slice.
+    All their strings are repeats, so of many copies of a passage few have to move."""
+    content = range_hash(prefix_hash(data), first, first + count + LENGTH - 1)
+    order = np.lexsort([owner, content])
+    fresh = np.flatnonzero(np.concatenate([[True], content[order][1:] != content[order][:-1]])[: len(order)])
+    out = np.zeros(len(order), bool)
+    out[order] = owner[order] > np.repeat(owner[order][fresh], np.diff(np.append(fresh, len(order))))
+    return out
+
+
+def _late(strings: np.ndarray, owner: np.ndarray, segment: np.ndarray) -> np.ndarray:
+    """Whether each string also starts in a document with a smaller id than its own.
+    Strings are compared in sixteen shares by their first bits, to hold few at a time."""
+    out = np.zeros(len(strings), bool)
+    share = (strings >> np.uint64(60)).astype(np.uint8)
+    for s in range(16):
+        own = np.flatnonzero(share == s)
+        if len(own):
+            own = own[np.argsort(strings[own])]
+            values, ids = strings[own], owner[segment[own]]
+            runs = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+            out[own] = ids > np.repeat(np.minimum.reduceat(ids, runs), np.diff(np.append(runs, len(own))))
+    return out
+
+
+def _spans(ids: np.ndarray, keys: np.ndarray, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    """One row per text with its starts and ends, packed."""
+    order = np.argsort(text, kind="stable")
+    texts, cuts = np.unique(text[order], return_index=True)
+    pairs = np.stack([start, end], 1)[order]
+    packed = [x.tobytes() for x in np.split(pairs, cuts[1:])] if len(texts) else []
+    return pa.RecordBatch.from_arrays([pa.array(ids[texts]), pa.array(keys[texts]), pa.array(packed, pa.binary())], ["id", "hash", "spans"])
+
+
 def _repeated(docs: DataFrame, parts: int) -> np.ndarray:
     """A filter, [part, bits], that holds all hashes that occur in several documents."""
     width = FILTER_BITS // parts // 8 * 8
@@ -109,7 +144,7 @@ def _repeated(docs: DataFrame, parts: int) -> np.ndarray:
             yield _batch(["part", "bits"], (p, np.packbits(bits).tobytes()))
 
     out = np.zeros((parts, width // 8), np.uint8)
-    blocks = docs.select("text").mapInArrow(collect, "part long, once binary, several binary").repartition(parts, "part")
+    blocks = docs.select("text").mapInArrow(collect, "part long, once binary, several binary").repartitionById(parts, F.col("part").cast("int"))
     for row in blocks.mapInArrow(compare, "part long, bits binary").toLocalIterator():
         out[row.part] = np.frombuffer(row.bits, np.uint8)
     return out
@@ -132,47 +167,45 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             bit = rest % (known.shape[1] * 8)
             wanted = np.flatnonzero(known[part, bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1)
             ids, keys = (piece.column(c).to_numpy() for c in ("id", "hash"))
-            for p, own in _by_part(part[wanted], parts):
-                own = wanted[own]
+            again = _copied(data, first[wanted], count[wanted], ids[text[wanted]])
+            done = wanted[again]
+            wanted = wanted[~again]
+            # what needs no comparison goes to any part, without its bytes
+            shares = [(int(keys[text[done[0]]]) % parts, done)] if len(done) else []
+            for p, own in [*((p, wanted[own]) for p, own in _by_part(part[wanted], parts)), *shares]:
                 size = count[own] + LENGTH - 1
                 ends = np.cumsum(size)
-                where = np.arange(ends[-1]) + np.repeat(first[own] - ends + size, size)
+                where = np.arange(ends[-1]) + np.repeat(first[own] - ends + size, size) if own is not done else []
                 texts, number = np.unique(text[own], return_inverse=True)
-                arrays = ids[texts], keys[texts], number.astype(np.int32), first[own] - offsets[text[own]], count[own].astype(np.int32), data[where]
-                yield _batch(names, (p, *(a.tobytes() for a in arrays)))
+                arrays = ids[texts], keys[texts], number.astype(np.int32), first[own] - offsets[text[own]], count[own].astype(np.int32), data[where] if len(where) else b""
+                yield _batch(names, (p, *(a if isinstance(a, bytes) else a.tobytes() for a in arrays)))
 
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {}
         for b in batches:
             for p, *values in zip(*(c.to_pylist() for c in b.columns), strict=True):
-                held.setdefault(p, []).append(values)
-        for rows in held.values():
-            join = lambda i, kind, rows=rows: np.frombuffer(b"".join(r[i] for r in rows), kind)
-            ids, keys, at, counts = join(0, np.int64), join(1, np.int64), join(3, np.int64), join(4, np.int32).astype(np.int64)
-            before = np.cumsum([0, *(len(r[0]) // 8 for r in rows)])
-            text = join(2, np.int32) + np.repeat(before[:-1], [len(r[2]) // 4 for r in rows])
-            inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            strings = np.concatenate([_strings(np.frombuffer(r[4], np.int32), np.frombuffer(r[5], np.uint8)) for r in rows])
-            owner = ids[np.repeat(text, counts)]
-            order = np.argsort(strings)
-            runs = np.flatnonzero(np.concatenate([[True], strings[order][1:] != strings[order][:-1]]))
-            least = np.minimum.reduceat(owner[order], runs)
-            late = np.zeros(len(order), bool)
-            late[order] = owner[order] > np.repeat(least, np.diff(np.append(runs, len(order))))
+                ids, keys, text, at, counts = (np.frombuffer(v, k) for v, k in zip(values, (np.int64, np.int64, np.int32, np.int64, np.int32), strict=False))
+                if values[5]:
+                    held.setdefault(p, []).append((ids, keys, text, at, counts, values[5]))
+                else:
+                    yield _spans(ids, keys, text, at, at + counts + LENGTH - 1)
+        while held:
+            rows = held.popitem()[1]
+            ids, keys, _, at, counts = (np.concatenate([r[i] for r in rows]) for i in range(5))
+            before = np.cumsum([0, *(len(r[0]) for r in rows)])
+            text = np.concatenate([r[2] + b for r, b in zip(rows, before, strict=False)])
+            segment = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+            late = _late(np.concatenate([_strings(r[4], np.frombuffer(r[5], np.uint8)) for r in rows]), ids[text], segment)
             # neighbouring starts within a segment form one span
-            opens = late & ~(np.concatenate([[False], late[:-1]]) & (inner > 0))
-            closes = late & ~(np.concatenate([late[1:], [False]]) & np.concatenate([inner[1:] > 0, [False]]))
-            start = np.repeat(at, counts)[opens] + inner[opens]
-            end = np.repeat(at, counts)[closes] + inner[closes] + LENGTH
-            for_text = np.repeat(text, counts)[opens]
-            order = np.argsort(for_text, kind="stable")
-            texts, cuts = np.unique(for_text[order], return_index=True)
-            pairs = np.stack([start, end], 1)[order]
-            packed = [x.tobytes() for x in np.split(pairs, cuts[1:])] if len(texts) else []
-            yield pa.RecordBatch.from_arrays([pa.array(ids[texts]), pa.array(keys[texts]), pa.array(packed, pa.binary())], ["id", "hash", "spans"])
+            fresh = np.concatenate([[True], segment[1:] != segment[:-1], [True]])
+            opens = np.flatnonzero(late & (fresh[:-1] | ~np.concatenate([[False], late[:-1]])))
+            closes = np.flatnonzero(late & (fresh[1:] | ~np.concatenate([late[1:], [False]])))
+            own = segment[opens]
+            shift = at[own] - (np.cumsum(counts, dtype=np.int64) - counts)[own]
+            yield _spans(ids, keys, text[own], opens + shift, closes + shift + LENGTH)
 
     moved = docs.mapInArrow(send, "part long, ids binary, hashes binary, text binary, at binary, counts binary, bytes binary")
-    found = moved.repartition(parts, "part").mapInArrow(mark, "id long, hash long, spans binary")
+    found = moved.repartitionById(parts, F.col("part").cast("int")).mapInArrow(mark, "id long, hash long, spans binary")
     return found.groupBy("id", "hash").agg(F.collect_list("spans").alias("spans"))
 
 

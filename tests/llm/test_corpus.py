@@ -29,6 +29,7 @@ def test_repeats_equal_brute_force(spark):
     for _ in range(40):
         texts.append(sentence(r, r.randint(1, 30)) + r.choice(shared)[r.randint(0, 40) :] + sentence(r, 5))
     texts += texts[10:14]
+    texts += [shared[0] + sentence(r, 3) for _ in range(60)]
     raw = [(t or "").encode() for t in texts]
     seen, want = set(), {}
     for i, t in enumerate(raw):
