@@ -25,6 +25,7 @@ _GRAM = 20  # sixteen plus fifteen grams of this length fill one string
 #: apart, more segments are compared; the result stays the same.
 FILTER_BITS = 1 << 28
 _LAST = (1 << 63) - 1
+_FOUND = ["part", "ids", "hashes", "sizes", "pairs"]
 
 
 def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -100,13 +101,32 @@ def _late(strings: np.ndarray, owner: np.ndarray, segment: np.ndarray) -> np.nda
     return out
 
 
-def _spans(ids: np.ndarray, keys: np.ndarray, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-    """One row per text with its starts and ends, packed."""
-    order = np.argsort(text, kind="stable")
-    texts, cuts = np.unique(text[order], return_index=True)
-    pairs = np.stack([start, end], 1)[order]
-    packed = [x.tobytes() for x in np.split(pairs, cuts[1:])] if len(texts) else []
-    return pa.RecordBatch.from_arrays([pa.array(ids[texts]), pa.array(keys[texts]), pa.array(packed, pa.binary())], ["id", "hash", "spans"])
+def _spans(parts: int, ids: np.ndarray, keys: np.ndarray, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The found spans, packed in one row for each part that puts texts together."""
+    for p, own in _by_part((keys[text].astype(np.uint64) % np.uint64(parts)).astype(np.int64), parts):
+        own = own[np.argsort(text[own], kind="stable")]
+        texts, sizes = np.unique(text[own], return_counts=True)
+        arrays = ids[texts], keys[texts], sizes.astype(np.int32), np.stack([start[own], end[own]], 1).astype(np.int32)
+        yield _batch(_FOUND, (p, *(x.tobytes() for x in arrays)))
+
+
+def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per text with all its spans."""
+    rows = [r for b in batches for r in zip(*(c.to_pylist() for c in b.columns[1:]), strict=True)]
+    if rows:
+        ids, keys, sizes, pairs = (np.frombuffer(b"".join(r[i] for r in rows), k) for i, k in enumerate((np.int64, np.int64, np.int32, np.int64)))
+        order = np.lexsort([keys, ids])
+        ids, keys = ids[order], keys[order]
+        first = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1])]))
+        before = np.cumsum(sizes, dtype=np.int64) - sizes
+        sizes = sizes[order].astype(np.int64)
+        ends = np.cumsum(sizes)
+        pairs = pairs[np.arange(ends[-1]) + np.repeat(before[order] - ends + sizes, sizes)]
+        offsets = np.append((ends - sizes)[first], ends[-1])
+        for a in range(0, len(first), 10_000):
+            packed = [pairs[x:y].tobytes() for x, y in zip(offsets[a : a + 10_000], offsets[a + 1 : a + 10_001], strict=False)]
+            own = first[a : a + 10_000]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[own]), pa.array(keys[own]), pa.array(packed, pa.binary())], ["id", "hash", "spans"])
 
 
 def _repeated(docs: DataFrame, parts: int) -> np.ndarray:
@@ -152,7 +172,7 @@ def _repeated(docs: DataFrame, parts: int) -> np.ndarray:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Per text (id, hash): the starts and ends of strings that begin in a document with
-    a smaller id, as packed 64-bit integers.  ``docs`` has id, hash and text."""
+    a smaller id, as packed 32-bit integers.  ``docs`` has id, hash and text."""
     spark = docs.sparkSession
     parts = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
     shared = spark.sparkContext.broadcast(_repeated(docs, parts))  # FILTER_BITS at most
@@ -188,7 +208,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 if values[5]:
                     held.setdefault(p, []).append((ids, keys, text, at, counts, values[5]))
                 else:
-                    yield _spans(ids, keys, text, at, at + counts + LENGTH - 1)
+                    yield from _spans(parts, ids, keys, text, at, at + counts + LENGTH - 1)
         while held:
             rows = held.popitem()[1]
             ids, keys, _, at, counts = (np.concatenate([r[i] for r in rows]) for i in range(5))
@@ -202,11 +222,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             closes = np.flatnonzero(late & (fresh[1:] | ~np.concatenate([late[1:], [False]])))
             own = segment[opens]
             shift = at[own] - (np.cumsum(counts, dtype=np.int64) - counts)[own]
-            yield _spans(ids, keys, text[own], opens + shift, closes + shift + LENGTH)
+            yield from _spans(parts, ids, keys, text[own], opens + shift, closes + shift + LENGTH)
 
     moved = docs.mapInArrow(send, "part long, ids binary, hashes binary, text binary, at binary, counts binary, bytes binary")
-    found = moved.repartitionById(parts, F.col("part").cast("int")).mapInArrow(mark, "id long, hash long, spans binary")
-    return found.groupBy("id", "hash").agg(F.collect_list("spans").alias("spans"))
+    found = moved.repartitionById(parts, F.col("part").cast("int")).mapInArrow(mark, "part long, ids binary, hashes binary, sizes binary, pairs binary")
+    return found.repartitionById(parts, F.col("part").cast("int")).mapInArrow(_joined, "id long, hash long, spans binary")
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
@@ -230,7 +250,7 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
             for i, own in enumerate(piece.column("spans").to_pylist()):
                 mine = data[offsets[i] : offsets[i + 1]]
                 gone = np.zeros(len(mine) + 2, np.int64)
-                pairs = np.frombuffer(b"".join(own or []), np.int64).reshape(-1, 2)
+                pairs = np.frombuffer(own or b"", np.int32).reshape(-1, 2)
                 np.add.at(gone, pairs[:, 0] + 1, 1)
                 np.add.at(gone, pairs[:, 1] + 1, -1)
                 gone = np.cumsum(gone) > 0  # one place later than the byte
