@@ -3,33 +3,40 @@
 Every byte is predicted bit by bit.  For each bit there is a tree of contexts: the
 preceding zero to ``DEPTH`` bytes.  A node estimates the bit from the counts it has seen
 (Krichevsky-Trofimov), and the weighting of all prunings of the tree mixes the estimates
-of all depths.  The trees of a corpus are counted in tasks and kept in hashed tables of a
-fixed size, so the model that workers receive is bounded whatever the corpus.
+of all depths.
+
+The counts are kept exactly, in a table that grows with the corpus.  It is dealt out by the
+last ``TOP`` + 1 bytes of context, so that a part holds whole subtrees.  A chunk of texts sends
+each of its distinct symbols in context once to their part and gets the log probability back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplylint.llm.texts import IS_SPACE, LOWER, flat, mix, slices
+from supplylint.llm.texts import IS_SPACE, LOWER, cut, flat, mix, pack, slices, unpack
 from supplylint.session import ship_library
 
 DEPTH = 5
-#: Nodes at each depth: the model's size.  Contexts that share a node share its counts.
-SIZES = tuple(1 << bits for bits in (16, 18, 18, 20, 21, 22))
-_BLOCKS = 16
+#: Contexts up to this length join the subtrees.  Every task has their nodes, whose number
+#: is bounded by the alphabet and not by the corpus.
+TOP = 2
+CHUNK_BYTES = 12 << 20
 _END = 10
+_BYTE = np.uint64(8)
 
 
 def symbols(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every symbol of the texts, itself below its ``DEPTH`` predecessors in one
-    integer; and the number of symbols before each text.  Symbols are the bytes with A-Z
-    in lower case and each run of white space as one space, then an end sign."""
+    """For every symbol of the texts, its ``DEPTH`` predecessors, the nearest one first,
+    and itself in one integer; and the number of symbols before each text.  Symbols are the
+    bytes with A-Z in lower case and each run of white space as one space, then an end sign."""
     data, offsets = flat(column)
     space = IS_SPACE[data]
     after = np.concatenate([[False], space[:-1]]) if len(space) else space
@@ -48,42 +55,10 @@ def symbols(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     where = np.sort(np.concatenate([at, ends]))
     keys = line[where]
     for back in range(1, DEPTH + 1):
-        keys |= line[where - back] << np.uint64(8 * back)
+        keys |= line[where - back] << np.uint64(8 * (DEPTH + 1 - back))
     return keys, kept + np.arange(texts + 1)
 
 
-def slots(keys: np.ndarray, depth: int, bit: int) -> np.ndarray:
-    """The node of a symbol's context at this depth that predicts this bit."""
-    prefix = (keys & np.uint64(255)) >> np.uint64(8 - bit) | np.uint64(1 << bit)
-    context = keys >> np.uint64(8) & np.uint64((1 << 8 * depth) - 1)
-    return (mix(context << np.uint64(8) | prefix) & np.uint64(SIZES[depth] - 1)).astype(np.int64)
-
-
-def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
-
-
-def _nodes(keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per depth: the nodes that the symbols touch, their counts of zeros and ones, and
-    the nodes above them."""
-    for depth in range(DEPTH, -1, -1):
-        keys, counts = _merged(keys & np.uint64((1 << 8 * (depth + 1)) - 1), counts)
-        size = SIZES[depth]
-        zeros, ones, above = np.zeros(size), np.zeros(size), np.zeros(size, np.int32)
-        for bit in range(8):
-            at = slots(keys, depth, bit)
-            one = (keys >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
-            ones += np.bincount(at[one], counts[one], size)
-            zeros += np.bincount(at[~one], counts[~one], size)
-            if depth:
-                above[at] = slots(keys, depth - 1, bit)
-        used = np.flatnonzero(zeros + ones)
-        yield depth, used, zeros[used], ones[used], above[used]
-
-
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function for x > 0 (Stirling's series, shifted by 8)."""
     product = np.ones_like(x)
@@ -93,146 +68,284 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(product)
 
 
-Tables = list[np.ndarray]
+_SMALL = np.arange(1 << 16, dtype=np.float64)
+_SMALL_HALF, _SMALL_WHOLE = _log_gamma(_SMALL + 0.5), _log_gamma(_SMALL + 1)
+
+
+def _log_gamma_of_counts(counts: np.ndarray, add: float, small: np.ndarray) -> np.ndarray:
+    out = small[np.minimum(counts, len(small) - 1).astype(np.int64)]
+    large = np.flatnonzero(counts >= len(small))
+    out[large] = _log_gamma(counts[large] + add)
+    return out
+
+
+def weigh(zeros: np.ndarray, ones: np.ndarray, deeper: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of nodes with these counts: their own probability of a one (zero where nothing was
+    counted), their weight against the nodes below them, and the weighted log probability
+    of what they counted.  ``deeper`` adds up the latter over the nodes below."""
+    half = [_log_gamma_of_counts(n, 0.5, _SMALL_HALF) for n in (zeros, ones)]
+    estimate = half[0] + half[1] - _log_gamma_of_counts(zeros + ones, 1, _SMALL_WHOLE) - np.log(np.pi)
+    own = np.where(zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1), 0)
+    if deeper is None:
+        return own, np.ones(len(own)), estimate
+    both = np.logaddexp(estimate, deeper)
+    return own, np.exp(np.minimum(0, estimate - both)), both - np.log(2)
+
+
+class State(NamedTuple):
+    """The mixture on the way down to some nodes: what is mixed so far, the weight that is
+    left, and the estimate of the last node that has counts."""
+
+    mixed: np.ndarray
+    rest: np.ndarray
+    last: np.ndarray
+
+    def at(self, where: np.ndarray) -> State:
+        return State(*(x[where] for x in self))
+
+    def through(self, own: np.ndarray, weight: np.ndarray) -> State:
+        share = np.where(own > 0, self.rest * weight, 0)
+        last = np.where(own > 0, own, self.last)
+        return State(self.mixed + share * last, self.rest - share, last)
+
+
+def _start(n: int) -> State:
+    return State(np.zeros(n), np.ones(n), np.full(n, 0.5))
+
+
+def _shorter(keys: np.ndarray) -> np.ndarray:
+    """The same symbols (or nodes) without the farthest byte of their context."""
+    return keys >> np.uint64(16) << _BYTE | keys & np.uint64(255)
+
+
+class Subtrees:
+    """The nodes with more than ``TOP`` bytes of context, from distinct symbols in context
+    in ascending order and their counts."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        self.levels = [(keys, counts, np.zeros(0, np.int64))]
+        for _ in range(DEPTH - TOP - 1):
+            keys, up = np.unique(_shorter(keys), return_inverse=True)
+            counts = np.bincount(up, counts, len(keys))
+            self.levels.append((keys, counts, up))
+
+    def grow(self, bit: int) -> tuple[list, tuple[np.ndarray, ...]]:
+        """For this bit, from the longest contexts up: each node's own probability and
+        weight, and the node above it.  Then, for the last of these levels: the nodes above
+        it by name, the counts of zeros and ones, and the weighted log probability.  Also
+        gives the node of each symbol, ahead of the levels."""
+        grown: list = []
+        before = weighted = None
+        for keys, counts, up in self.levels:
+            prefix = keys >> np.uint64(8 - bit)
+            new = np.concatenate([[True], prefix[1:] != prefix[:-1]])
+            first, number = np.flatnonzero(new), np.cumsum(new) - 1
+            ones = np.add.reduceat(counts * (keys >> np.uint64(7 - bit) & np.uint64(1)), first)
+            zeros = np.add.reduceat(counts, first) - ones
+            deeper = None
+            if before is None:
+                grown.append(number)
+            else:
+                above = number[up[before]]
+                grown[-1] = (*grown[-1], above)
+                deeper = np.bincount(above, weighted, len(first))
+            own, weight, weighted = weigh(zeros, ones, deeper)
+            grown.append((own, weight))
+            before = first
+        short = _shorter(keys[first])
+        names = short >> _BYTE << _BYTE | (short & np.uint64(255)) >> np.uint64(8 - bit) | np.uint64(1 << bit)
+        return grown, (names, zeros, ones, weighted)
+
+    def log_probabilities(self, top: Top) -> np.ndarray:
+        """log10 of the probability of each symbol in its context: for every bit, the mixture
+        of the nodes from the empty context down to the longest one that was seen."""
+        keys = self.levels[0][0]
+        out = np.zeros(len(keys))
+        for bit in range(8):
+            (number, *levels), (names, *_) = self.grow(bit)
+            state = top.state(names)
+            for own, weight, *above in reversed(levels):
+                state = (state.at(above[0]) if above else state).through(own, weight)
+            p = np.clip(state.mixed + state.rest * state.last, 1e-9, 1 - 1e-9)[number]  # what no node claimed follows the last one seen
+            out += np.log10(np.where(keys >> np.uint64(7 - bit) & np.uint64(1), p, 1 - p))
+        return out
+
+
+class Top:
+    """The nodes with up to ``TOP`` bytes of context, and the mixture down to each."""
+
+    def __init__(self, names: np.ndarray, zeros: np.ndarray, ones: np.ndarray, deeper: np.ndarray):
+        levels = []
+        for depth in range(TOP, -1, -1):
+            own, weight, weighted = weigh(zeros, ones, deeper)
+            short, up = np.unique(_shorter(names) if depth else np.zeros_like(names), return_inverse=True)
+            levels.append((names, own, weight, up))
+            names, (zeros, ones, deeper) = short, (np.bincount(up, x, len(short)) for x in (zeros, ones, weighted))
+        self.levels: list[tuple[np.ndarray, State]] = []
+        state = _start(len(names))
+        for names, own, weight, up in reversed(levels):
+            state = state.at(up).through(own, weight)
+            self.levels.append((names, state))
+
+    def state(self, names: np.ndarray) -> State:
+        """The mixture down to these nodes, or to the last one above them that was seen."""
+        out = _start(len(names))
+        for back, (known, state) in zip(range(TOP, -1, -1), self.levels, strict=True):
+            wanted = names
+            for _ in range(back):
+                wanted = _shorter(wanted)
+            seen = np.flatnonzero(np.isin(wanted, known))
+            at = np.searchsorted(known, wanted[seen])
+            for mine, theirs in zip(out, state, strict=True):
+                mine[seen] = theirs[at]
+        return out
+
+
+class Model(NamedTuple):
+    """``table`` has the distinct symbols in context and their counts, by part."""
+
+    table: DataFrame
+    parts: int
+    top: Top
+
+
+def _coded(texts: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per slice: distinct symbols in context, the number of each symbol among them, and
+    the number of symbols before each text."""
+    out = []
+    for piece in slices([texts], limit=3 << 20):
+        keys, bounds = symbols(piece.column("text"))
+        coded = pa.array(keys).dictionary_encode()
+        out.append((coded.dictionary.to_numpy(), coded.indices.to_numpy(), bounds))
+    return out
+
+
+def _dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, Iterator[tuple[int, int, int]]]:
+    """An order of the keys by part, and (part, start, end) of those that have any."""
+    part = (mix(keys >> np.uint64(8 * (DEPTH - TOP))) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    return order, ((p, a, b) for p, a, b in zip(range(parts), cuts, cuts[1:], strict=False) if b > a)
+
 
+def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    known, number = np.unique(np.concatenate(keys), return_inverse=True)
+    return known, np.bincount(number, np.concatenate(counts), len(known)).astype(np.int64)
 
-def weigh(zeros: Tables, ones: Tables, above: Tables) -> tuple[Tables, Tables]:
-    """For each depth's nodes: their own probability of a one (zero where nothing was
-    counted), and their weight against the nodes below them."""
-    own, weight, weighted = [], [], np.zeros(0)
-    for d in range(len(zeros) - 1, -1, -1):
-        z, o = zeros[d].astype(np.float64), ones[d].astype(np.float64)
-        estimate = _log_gamma(z + 0.5) + _log_gamma(o + 0.5) - _log_gamma(z + o + 1) - np.log(np.pi)
-        if own:
-            below = np.flatnonzero(own[0])
-            deeper = np.bincount(above[d + 1][below], weighted[below], len(z))
-            both = np.logaddexp(estimate, deeper)
-            weight.insert(0, np.exp(np.minimum(0, estimate - both)).astype(np.float16))
-            weighted = both - np.log(2)
-        else:
-            weight.insert(0, np.ones(len(z), np.float16))
-            weighted = estimate
-        own.insert(0, np.where(z + o > 0, (o + 0.5) / (z + o + 1), 0).astype(np.float32))
-    return own, weight
 
+def _received(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for b in batches:
+        keys += [unpack(raw, np.uint64) for raw in b.column("keys").to_pylist()]
+        counts += [unpack(raw, np.int64) for raw in b.column("counts").to_pylist()]
+    return _merged(keys, counts)
 
-def fit(docs: DataFrame) -> tuple[Tables, Tables]:
-    """Count all whole texts and return the model of ``weigh``.
 
-    Tasks reduce their texts to distinct symbols in context; these meet by hash, become
-    tree nodes, and the nodes' counts add up by blocks of the tables."""
+def fit(docs: DataFrame) -> Model:
+    """Count every symbol in its context over all whole texts."""
     ship_library(docs.sparkSession)
     parts = max(8, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    schema = "part int, keys binary, counts binary"
+
+    def rows(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order, dealt = _dealt(keys, parts)
+        for p, a, b in dealt:
+            packed = [pa.array([pack(x[order[a:b]])], pa.binary()) for x in (keys, counts)]
+            yield pa.RecordBatch.from_arrays([pa.array([p], pa.int32()), *packed], ["part", "keys", "counts"])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list = []
-
-        def send() -> Iterator[pa.RecordBatch]:
-            keys, counts = _merged(np.concatenate([k for k, _ in held]), np.concatenate([c for _, c in held]))
-            held.clear()
-            part = (mix(keys) % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            for p, a, b in zip(range(parts), cuts, cuts[1:], strict=False):
-                if b > a:
-                    yield pa.RecordBatch.from_pydict(
-                        {"part": [p], "keys": [keys[order[a:b]].tobytes()], "counts": [counts[order[a:b]].astype(np.uint32).tobytes()]},
-                        schema=pa.schema([("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]),
-                    )
-
-        for piece in slices(batches, limit=3 << 20):
-            keys, _ = symbols(piece.column("text"))
-            held.append(_merged(keys, np.ones(len(keys), np.int64)))
-            if sum(len(k) for k, _ in held) > 4_000_000:
-                yield from send()
-        if held:
-            yield from send()
-
-    schema = "depth int, block int, slot binary, zeros binary, ones binary, above binary"
-    kinds = (np.int32, np.float32, np.float32, np.int32)
-
-    def batch(depth: int, block: int, arrays: Iterable[np.ndarray]) -> pa.RecordBatch:
-        packed = [pa.array([a.astype(k).tobytes()], pa.binary()) for a, k in zip(arrays, kinds, strict=True)]
-        return pa.RecordBatch.from_arrays([pa.array([depth], pa.int32()), pa.array([block], pa.int32()), *packed], ["depth", "block", "slot", "zeros", "ones", "above"])
-
-    def grow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for b in batches:
-            new = np.frombuffer(b"".join(b.column("keys").to_pylist()), np.uint64)
-            n = np.frombuffer(b"".join(b.column("counts").to_pylist()), np.uint32)
-            keys, counts = _merged(np.concatenate([keys, new]), np.concatenate([counts, n]))
-        if len(keys):
-            for depth, used, *arrays in _nodes(keys, counts):
-                cuts = np.searchsorted(used, np.arange(_BLOCKS + 1) * (SIZES[depth] // _BLOCKS))
-                for block, a, z in zip(range(_BLOCKS), cuts, cuts[1:], strict=False):
-                    yield batch(depth, block, (used[a:z], *(x[a:z] for x in arrays)))
+        for chunk in slices(batches, limit=CHUNK_BYTES):
+            coded = _coded(chunk)
+            yield from rows(*_merged([k for k, _, _ in coded], [np.bincount(n, minlength=len(k)) for k, n, _ in coded]))
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict = {}
-        for b in batches:
-            for row in b.to_pylist():
-                width = SIZES[row["depth"]] // _BLOCKS
-                zeros, ones, above = sums.setdefault((row["depth"], row["block"]), (np.zeros(width), np.zeros(width), np.zeros(width, np.int32)))
-                at, z, o, up = (np.frombuffer(row[n], k) for n, k in zip(("slot", "zeros", "ones", "above"), kinds, strict=True))
-                at = at - row["block"] * width
-                zeros[at] += z
-                ones[at] += o
-                above[at] = np.maximum(above[at], up)
-        for (depth, block), (zeros, ones, above) in sums.items():
-            used = np.flatnonzero(zeros + ones)
-            yield batch(depth, block, (used + block * len(zeros), zeros[used], ones[used], above[used]))
-
-    tables = (
-        docs.select(F.col("text").cast("string"))
-        .mapInArrow(count, "part int, keys binary, counts binary")
-        .repartition(parts, "part")
-        .mapInArrow(grow, schema)
-        .repartition(min(parts, 24), "depth", "block")
-        .mapInArrow(add, schema)
-    )
-    zeros, ones, above = ([np.zeros(n, k) for n in SIZES] for k in (np.float32, np.float32, np.int32))
-    for row in tables.toLocalIterator():  # at most one entry per slot
-        at, z, o, up = (np.frombuffer(row[n], k) for n, k in zip(("slot", "zeros", "ones", "above"), kinds, strict=True))
-        zeros[row.depth][at], ones[row.depth][at], above[row.depth][at] = z, o, up
-    return weigh(zeros, ones, above)
-
-
-def log_probabilities(keys: np.ndarray, model: tuple[Tables, Tables]) -> np.ndarray:
-    """log10 of the probability of each symbol in its context: for every bit, the mixture
-    of the nodes from the empty context down to the longest one that was seen."""
-    own, weight = model
-    out = np.zeros(len(keys))
-    for bit in range(8):
-        mixed, rest, last = np.zeros(len(keys)), np.ones(len(keys)), np.full(len(keys), 0.5)
-        for depth in range(DEPTH + 1):
-            at = slots(keys, depth, bit)
-            p = own[depth][at]
-            seen = p > 0
-            share = np.where(seen, rest * weight[depth][at], 0)
-            last = np.where(seen, p, last)
-            mixed += share * last
-            rest -= share
-        one = (keys >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
-        p = np.clip(mixed + rest * last, 1e-9, 1 - 1e-9)  # what no node claimed follows the last one seen
-        out += np.log10(np.where(one, p, 1 - p))
-    return out
-
+        keys, counts = _received(batches)
+        if len(keys):
+            yield from rows(keys, counts)
 
-def score(docs: DataFrame, model: tuple[Tables, Tables]) -> DataFrame:
+    def subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = _received(batches)
+        if len(keys):
+            trees = Subtrees(keys, counts)
+            for bit in range(8):
+                names, *sums = trees.grow(bit)[1]
+                known, number = np.unique(names, return_inverse=True)
+                columns = [known.astype(np.int64), *(np.bincount(number, x, len(known)) for x in sums)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["name", "zeros", "ones", "deeper"])
+
+    counted = docs.select(F.col("text").cast("string")).mapInArrow(count, schema).repartition(parts, "part")
+    table = cut(counted.mapInArrow(add, schema))
+    nodes = table.mapInArrow(subtrees, "name long, zeros double, ones double, deeper double")
+    top = nodes.groupBy("name").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "deeper"))).toArrow().sort_by("name")
+    names, *sums = (top.column(c).to_numpy() for c in ("name", "zeros", "ones", "deeper"))
+    return Model(table, parts, Top(names.astype(np.uint64), *sums))
+
+
+def score(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, hash, score, bits_per_byte) of every row's whole text: the log10
     probability of its symbols, and the code length per byte.  ``hash`` identifies the
     text; a null text is scored as an empty one, and repeated rows alike."""
     ship_library(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # of a fixed size
+    parts = model.parts
+    top = docs.sparkSession.sparkContext.broadcast(model.top)
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row with the texts of a chunk (part -1), and one with its distinct symbols in
+        context for each part."""
+
+        def row(part: int, body: bytes) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([chunk], pa.int64()), pa.array([part], pa.int32()), pa.array([body], pa.binary())], ["chunk", "part", "body"])
+
+        chunk = TaskContext.get().partitionId() << 32
+        for texts in slices(batches, limit=CHUNK_BYTES):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(texts)
+            yield row(-1, sink.getvalue().to_pybytes())
+            keys = np.unique(np.concatenate([k for k, _, _ in _coded(texts)]))
+            order, dealt = _dealt(keys, parts)
+            for p, a, b in dealt:
+                yield row(p, pack(keys[order[a:b]]))
+            chunk += 1
+
+    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked, known, counts = [], [], []
+        for b in batches:
+            for chunk, part, body, n in zip(*(b.column(c).to_pylist() for c in ("chunk", "part", "body", "counts")), strict=True):
+                keys = unpack(body, np.uint64)
+                if n is None:
+                    asked.append((chunk, part, keys))
+                else:
+                    known.append(keys)
+                    counts.append(unpack(n, np.int64))
+        if not asked:
+            return
+        wanted = [k for _, _, k in asked]
+        keys, sums = _merged(known + wanted, counts + [np.zeros(len(k), np.int64) for k in wanted])
+        found = Subtrees(keys, sums).log_probabilities(top.value).astype(np.float32)
+        for chunk, part, own in asked:
+            values = found[np.searchsorted(keys, own)].tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int64()), pa.array([part], pa.int32()), pa.array([values], pa.binary())], ["chunk", "part", "found"])
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, limit=3 << 20):
-            keys, bounds = symbols(piece.column("text"))
-            distinct, which = np.unique(keys, return_inverse=True)
-            sums = np.add.reduceat(log_probabilities(distinct, shared.value)[which], bounds[:-1])
-            bits = -sums / np.log10(2) / np.diff(bounds)
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("hash"), pa.array(sums), pa.array(bits)], ["doc_id", "hash", "score", "bits_per_byte"])
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                with pa.ipc.open_stream(batch.column("body")[i].as_buffer()) as stream:
+                    texts = stream.read_next_batch()
+                coded = _coded(texts)
+                keys = np.unique(np.concatenate([k for k, _, _ in coded]))
+                values = np.zeros(len(keys))
+                answers = sorted(batch.column("answers")[i].as_py(), key=lambda a: a["part"])
+                values[_dealt(keys, parts)[0]] = np.frombuffer(b"".join(a["found"] for a in answers), np.float32)
+                sums = np.concatenate([np.add.reduceat(values[np.searchsorted(keys, k)][n], bounds[:-1]) for k, n, bounds in coded])
+                bits = -sums / np.log10(2) / np.concatenate([np.diff(bounds) for _, _, bounds in coded])
+                yield pa.RecordBatch.from_arrays([texts.column("doc_id"), texts.column("hash"), pa.array(sums), pa.array(bits)], ["doc_id", "hash", "score", "bits_per_byte"])
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("hash"), text.alias("text"))
-    return keyed.mapInArrow(run, "doc_id long, hash long, score double, bits_per_byte double")
+    chunks = cut(keyed.mapInArrow(ask, "chunk long, part int, body binary"))
+    asked = chunks.where("part >= 0").withColumn("counts", F.lit(None).cast("binary"))
+    known = model.table.select(F.lit(-1).cast("long").alias("chunk"), "part", F.col("keys").alias("body"), "counts")
+    answers = asked.unionByName(known).repartition(parts, "part").mapInArrow(answer, "chunk long, part int, found binary")
+    by_chunk = answers.groupBy("chunk").agg(F.collect_list(F.struct("part", "found")).alias("answers"))
+    return chunks.where("part = -1").drop("part").join(by_chunk, "chunk").mapInArrow(add, "doc_id long, hash long, score double, bits_per_byte double")

@@ -2,6 +2,7 @@
 
 All texts, labels and vectors here are made up for the tests."""
 
+import math
 import os
 import random
 
@@ -128,6 +129,50 @@ def test_language_model_beats_words_on_held_out_text(spark):
     assert words[60].n_tokens == 1 and scores[60].score == scores[61].score < 0
 
 
+def test_language_model_equals_brute_force(spark):
+    r = random.Random(14)
+    texts = [sentence(r, 30) for _ in range(30)]
+    signs = [[10] * 5 + list(t.encode()) + [10] for t in texts]
+    counts = {}
+
+    def nodes(line, at, bit):
+        return [(bytes(line[at - d : at]), bit, line[at] >> (8 - bit)) for d in range(6)]
+
+    for line in signs[:25]:
+        for at in range(5, len(line)):
+            for bit in range(8):
+                for node in nodes(line, at, bit):
+                    counts.setdefault(node, [0, 0])[line[at] >> (7 - bit) & 1] += 1
+    weight, below = {}, {}
+    for node in sorted(counts, key=lambda n: -len(n[0])):
+        z, o = counts[node]
+        own = math.lgamma(z + 0.5) + math.lgamma(o + 0.5) - math.lgamma(z + o + 1) - math.log(math.pi)
+        both = np.logaddexp(own, below.get(node, 0)) if len(node[0]) < 5 else own
+        weight[node] = math.exp(own - both)
+        if node[0]:
+            above = (node[0][1:], *node[1:])
+            below[above] = below.get(above, 0) + both - (math.log(2) if len(node[0]) < 5 else 0)
+
+    def log_probability(line):
+        total = 0
+        for at in range(5, len(line)):
+            for bit in range(8):
+                mixed, rest, last = 0, 1, 0.5
+                for node in nodes(line, at, bit):
+                    if node in counts:
+                        z, o = counts[node]
+                        last = (o + 0.5) / (z + o + 1)
+                        mixed += rest * weight[node] * last
+                        rest *= 1 - weight[node]
+                p = mixed + rest * last
+                total += math.log10(p if line[at] >> (7 - bit) & 1 else 1 - p)
+        return total
+
+    docs = table(spark, texts)
+    got = {x.doc_id: x.score for x in lm_scoring.score(docs, lm_scoring.fit(docs.where("doc_id < 25"))).collect()}
+    assert [got[i] for i in range(30)] == pytest.approx([log_probability(line) for line in signs], rel=1e-6)
+
+
 def test_toxic_documents_are_told_from_clean_ones(spark):
     r = random.Random(12)
     texts, labels = [], []
