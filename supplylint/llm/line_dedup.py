@@ -1,4 +1,7 @@
-"""Removal of line runs that repeat earlier ones, by winnowed fingerprints."""
+"""Removal of line runs that repeat earlier ones, by fingerprints.
+
+Every position has a fingerprint: a selection of them would miss short runs, depending on
+the lines around."""
 
 from __future__ import annotations
 
@@ -14,9 +17,6 @@ from supplylint.session import ship_library
 
 #: Lines that one fingerprint covers: shorter runs never count as repeated.
 GRAM = 2
-#: Fingerprints of which the least is selected.  A repeated run of GRAM + WINDOW - 1
-#: lines shares a selected fingerprint for certain.
-WINDOW = 2
 
 _LAST = (1 << 63) - 1
 
@@ -31,77 +31,44 @@ def line_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return range_hash(prefix_hash(data), starts[full], ends[full]).view(np.int64), before[bounds]
 
 
-def winnow(lines: np.ndarray, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and values of the selected fingerprints of one text's lines: the last
-    least value of each window (of all, if they fill no window)."""
-    n = len(lines) - gram + 1
-    if n < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+def fingerprints(lines: np.ndarray) -> np.ndarray:
+    """One hash for each run of ``GRAM`` lines of a text."""
+    n = max(0, len(lines) - GRAM + 1)
     prints = np.zeros(n, np.uint64)
-    for i in range(gram):
+    for i in range(GRAM):
         prints = mix(prints + lines[i : i + n].view(np.uint64))
-    prints = prints.view(np.int64)
-    width = min(window, n)
-    view = np.lib.stride_tricks.sliding_window_view(prints[::-1], width)
-    chosen = np.unique(n - 1 - (np.arange(len(view)) + view.argmin(1)))
-    return chosen, prints[chosen]
+    return prints.view(np.int64)
 
 
-def _lines(docs: DataFrame, gram: int, window: int) -> DataFrame:
-    """Per text: its key (doc_id, hash of the text), line hashes and fingerprints."""
+def _spots(docs: DataFrame) -> DataFrame:
+    """Per text: its key (doc_id, hash of the text), and the fingerprints with the lines
+    that they cover."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             hashes, bounds = line_hashes(part.column("text"))
-            each = [hashes[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
-            picked = [winnow(h, gram, window) for h in each]
-            arrays = [part.column("id"), part.column("hash"), pa.array(each, pa.list_(pa.int64()))]
-            arrays += [pa.array([p[i] for p in picked], pa.list_(pa.int64())) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays(arrays, ["id", "hash", "lines", "at", "prints"])
+            prints = [fingerprints(hashes[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
+            starts = [np.arange(len(p)) for p in prints]
+            arrays = [part.column("id"), part.column("hash")]
+            arrays += [pa.array(x, pa.list_(pa.int64())) for x in (prints, starts, [a + GRAM for a in starts])]
+            yield pa.RecordBatch.from_arrays(arrays, ["id", "hash", "print", "start", "end"])
 
     text = F.col("text").cast("string")
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("id"), F.xxhash64(text).alias("hash"), text.alias("text"))
-    return keyed.mapInArrow(run, "id long, hash long, lines array<long>, at array<long>, prints array<long>")
+    return keyed.mapInArrow(run, "id long, hash long, print array<long>, start array<long>, end array<long>")
 
 
-def repeated_runs(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+def repeated_runs(docs: DataFrame) -> DataFrame:
     """Line runs that repeat an earlier run, per text: (id, hash, runs), where a run is
     [first line, line after the last], counted over lines that are not blank.
 
-    Every occurrence of a selected fingerprint is matched with its first occurrence, in
-    the order of doc_id and line; the two texts are then compared line by line in this
-    alignment, so that a match extends both ways as far as the lines agree."""
-    table = cut(_lines(docs, gram, window).dropDuplicates(["id", "hash"]))
-    spots = table.select("id", "hash", F.explode(F.arrays_zip("prints", "at")).alias("p")).select("id", "hash", "p.*")
-    first = cut(
-        spots.groupBy("prints").agg(F.min(F.struct("id", "hash", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    )
-    aligned = (
-        spots.join(first, "prints")
-        .select("id", "hash", F.col("first.id").alias("id0"), F.col("first.hash").alias("hash0"), (F.col("at") - F.col("first.at")).alias("shift"))
-        .where("id <> id0 OR hash <> hash0 OR shift > 0")
-        .distinct()
-    )
-    old = table.select(F.col("id").alias("id0"), F.col("hash").alias("hash0"), F.col("lines").alias("lines0"))
-    pairs = cut(aligned).join(old, ["id0", "hash0"]).join(table.select("id", "hash", "lines"), ["id", "hash"])
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for mine, theirs, shift in zip(batch.column("lines"), batch.column("lines0"), batch.column("shift").to_pylist(), strict=True):
-                a, b = mine.values.to_numpy(), theirs.values.to_numpy()
-                start = max(0, shift)
-                stop = min(len(a), len(b) + shift)
-                same = np.zeros(max(0, stop - start) + 2, np.int8)
-                same[1:-1] = a[start:stop] == b[start - shift : stop - shift]
-                ends = np.flatnonzero(np.diff(same)).reshape(-1, 2) + start
-                found.append([r.tolist() for r in ends if r[1] - r[0] >= gram])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("hash"), pa.array(found, pa.list_(pa.list_(pa.int64())))], ["id", "hash", "runs"]
-            )
-
-    runs = pairs.select("id", "hash", "lines", "lines0", "shift").mapInArrow(run, "id long, hash long, runs array<array<long>>")
-    return runs.where(F.size("runs") > 0).groupBy("id", "hash").agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
+    Every occurrence of a fingerprint but the first, in the order of doc_id and line, is
+    such a run; longer ones are several that overlap."""
+    table = cut(_spots(docs).dropDuplicates(["id", "hash"]))
+    spots = table.select("id", "hash", F.explode(F.arrays_zip("print", "start", "end")).alias("p")).select("id", "hash", "p.*")
+    first = spots.groupBy("print").agg(F.min(F.struct("id", "hash", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = spots.join(cut(first), "print").where("struct(id, hash, start) <> first")
+    return later.groupBy("id", "hash").agg(F.collect_list(F.array("start", "end")).alias("runs"))
 
 
 def without_runs(text: str, runs: list[list[int]]) -> str:
@@ -127,7 +94,7 @@ def without_runs(text: str, runs: list[list[int]]) -> str:
     return "\n".join(kept)
 
 
-def drop_repeated_lines(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Delete from every text the line runs that occur earlier, in a text with a
     smaller doc_id or further up in the same text.
 
@@ -138,7 +105,7 @@ def drop_repeated_lines(docs: DataFrame, gram: int = GRAM, window: int = WINDOW)
     a name clash with ``lines_removed`` is resolved in favour of the new column."""
     ship_library(docs.sparkSession)
     docs = docs.drop("lines_removed").withColumn("text", F.col("text").cast("string"))
-    runs = cut(repeated_runs(docs, gram, window)).select(F.col("id").alias("__id"), F.col("hash").alias("__hash"), F.col("runs").alias("__runs"))
+    runs = cut(repeated_runs(docs)).select(F.col("id").alias("__id"), F.col("hash").alias("__hash"), F.col("runs").alias("__runs"))
     joined = docs.join(
         runs,
         (F.coalesce(docs["doc_id"].cast("long"), F.lit(_LAST)) == runs["__id"]) & (F.xxhash64(docs["text"]) == runs["__hash"]),

@@ -57,6 +57,14 @@ def test_line_runs_go_once_repeated(spark):
     assert out[8] == ("", 6)
 
 
+def test_every_repeated_pair_of_lines_goes(spark):
+    r = random.Random(15)
+    pairs = [sentence(r) + "\n" + sentence(r) for _ in range(40)]
+    texts = ["\n".join([sentence(r), p, sentence(r)]) for p in pairs * 2]
+    out = {x.doc_id: x.lines_removed for x in line_dedup.drop_repeated_lines(table(spark, texts)).collect()}
+    assert out == {i: 0 if i < 40 else 2 for i in range(80)}
+
+
 def test_token_ids_equal_the_tokenizer(spark):
     from tokenizers import Tokenizer
 
