@@ -15,29 +15,41 @@ from pyspark.sql import functions as F
 from supplylint.llm.texts import IS_SPACE, cut, flat, mix, prefix_hash, range_hash, slices, spans
 from supplylint.session import ship_library
 
-#: Lines that one fingerprint covers: shorter runs never count as repeated.
+#: Lines that one fingerprint covers.  Shorter runs count as repeated only if they are
+#: a line of ``LONG_WORDS`` words or more: short stock lines stay.
 GRAM = 2
+LONG_WORDS = 10
+#: Scripts without spaces write whole sentences as one word, so a line also counts as
+#: having a word for each so many bytes.
+_WORD_BYTES = 12
 
 _LAST = (1 << 63) - 1
 
 
-def line_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the texts' lines that are not blank, and how many come before each text."""
+def line_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the texts' lines that are not blank, whether each is long, and how many
+    come before each text."""
     data, offsets = flat(column)
     starts, ends, bounds = spans(data != 10, offsets)
     seen = np.concatenate([[0], np.cumsum(~IS_SPACE[data])])
     full = seen[ends] > seen[starts]
     before = np.concatenate([[0], np.cumsum(full)])
-    return range_hash(prefix_hash(data), starts[full], ends[full]).view(np.int64), before[bounds]
+    starts, ends = starts[full], ends[full]
+    words = np.searchsorted(spans(~IS_SPACE[data], offsets)[0], np.stack([starts, ends]))
+    long = np.maximum(words[1] - words[0], (seen[ends] - seen[starts]) // _WORD_BYTES) >= LONG_WORDS
+    return range_hash(prefix_hash(data), starts, ends).view(np.int64), long, before[bounds]
 
 
-def fingerprints(lines: np.ndarray) -> np.ndarray:
-    """One hash for each run of ``GRAM`` lines of a text."""
+def fingerprints(lines: np.ndarray, long: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One hash for each run of ``GRAM`` lines of a text and for each long line, the first
+    line that it covers, and the line after the last."""
     n = max(0, len(lines) - GRAM + 1)
     prints = np.zeros(n, np.uint64)
     for i in range(GRAM):
         prints = mix(prints + lines[i : i + n].view(np.uint64))
-    return prints.view(np.int64)
+    alone = np.flatnonzero(long)
+    starts = np.concatenate([np.arange(n), alone])
+    return np.concatenate([prints.view(np.int64), lines[alone]]), starts, starts + np.repeat([GRAM, 1], [n, len(alone)])
 
 
 def _spots(docs: DataFrame) -> DataFrame:
@@ -46,11 +58,9 @@ def _spots(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            hashes, bounds = line_hashes(part.column("text"))
-            prints = [fingerprints(hashes[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
-            starts = [np.arange(len(p)) for p in prints]
-            arrays = [part.column("id"), part.column("hash")]
-            arrays += [pa.array(x, pa.list_(pa.int64())) for x in (prints, starts, [a + GRAM for a in starts])]
+            hashes, long, bounds = line_hashes(part.column("text"))
+            found = [fingerprints(hashes[a:b], long[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
+            arrays = [part.column("id"), part.column("hash"), *(pa.array(x, pa.list_(pa.int64())) for x in zip(*found, strict=True))]
             yield pa.RecordBatch.from_arrays(arrays, ["id", "hash", "print", "start", "end"])
 
     text = F.col("text").cast("string")
@@ -99,7 +109,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     smaller doc_id or further up in the same text.
 
     ``docs`` needs doc_id and text.  Returns all rows and columns, with ``text``
-    shortened (an exact copy with two lines or more becomes empty), ``n_chars``
+    shortened (an exact copy with two lines or more, or a long one, becomes empty), ``n_chars``
     recounted if it exists, and ``lines_removed`` added.  Null texts stay null, a null
     doc_id comes last, rows that repeat a doc_id and text are treated as one text, and
     a name clash with ``lines_removed`` is resolved in favour of the new column."""

@@ -65,6 +65,15 @@ def test_every_repeated_pair_of_lines_goes(spark):
     assert out == {i: 0 if i < 40 else 2 for i in range(80)}
 
 
+def test_a_long_line_is_a_run_of_its_own(spark):
+    r = random.Random(16)
+    long, stock = sentence(r, 10), sentence(r, 2)
+    texts = [long, long, f"{sentence(r)}\n{long}\n{sentence(r)}\n{stock}\n{sentence(r)}", stock, "長" * 40, "長" * 40]
+    out = {x.doc_id: x for x in line_dedup.drop_repeated_lines(table(spark, texts)).collect()}
+    assert [out[i].lines_removed for i in range(6)] == [0, 1, 1, 0, 0, 1]
+    assert out[1].text == "" and out[2].text == texts[2].replace(long + "\n", "")
+
+
 def test_token_ids_equal_the_tokenizer(spark):
     from tokenizers import Tokenizer
 
