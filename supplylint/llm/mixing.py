@@ -17,6 +17,8 @@ from supplylint.session import ship_library
 MARGINALS = ("source", "lang", "topic")
 TOPICS = 8
 _DIMENSIONS = 32
+#: Groups with a smaller share of the tokens are lifted no more than the smallest other one.
+LEAST_SHARE = 0.01
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -52,8 +54,15 @@ def with_topics(rows: DataFrame, topics: int = TOPICS) -> DataFrame:
 
 def smoothed(cells: DataFrame, name: str, power: float) -> DataFrame:
     """Target shares of one marginal: its present token shares, raised to a power below
-    one (which lifts small groups) and scaled to a sum of one."""
-    shares = cells.groupBy(name).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("__share"))
+    one (which lifts small groups) and scaled to a sum of one.
+
+    The sample shrinks with the highest lift.  So groups below ``LEAST_SHARE`` get the lift
+    of the smallest group above it: a few rows with a misspelt source cost no others."""
+    groups = cells.groupBy(name).agg(F.sum("tokens").cast("double").alias("__tokens"))
+    least = LEAST_SHARE * (groups.agg(F.sum("__tokens")).first()[0] or 1.0)
+    least = groups.where(F.col("__tokens") >= least).agg(F.min("__tokens")).first()[0] or least
+    lift = F.pow(F.greatest("__tokens", F.lit(least)), F.lit(power - 1))
+    shares = groups.select(name, (F.col("__tokens") * lift).alias("__share"))
     total = shares.agg(F.sum("__share")).first()[0] or 1.0
     return shares.select(name, (F.col("__share") / F.lit(total)).alias(f"{name}_target"))
 

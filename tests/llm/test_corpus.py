@@ -222,6 +222,14 @@ def test_sampling_meets_the_targets(spark):
     assert mixing.mix_to_targets(docs, power=0.5, topics=2).columns == docs.columns
 
 
+def test_a_tiny_group_does_not_thin_out_the_others(spark):
+    r = random.Random(17)
+    docs = table(spark, [sentence(r, 20) for _ in range(600)])
+    odd = docs.withColumn("source", F.when(F.col("doc_id") == 7, "misspelt").otherwise(F.col("source")))
+    kept = [mixing.sampled(d, power=0.5, topics=2).agg(F.avg("probability")).first()[0] for d in (docs, odd)]
+    assert kept[1] > 0.9 * kept[0]
+
+
 def test_empty_tables(spark):
     none = table(spark, []).limit(0)
     assert repeats.drop_repeats(none).count() == 0
