@@ -138,8 +138,9 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = NOTI
             likely = np.flatnonzero(templates.maybe[(every & np.uint64(0xFFFF)).astype(np.int64)])
             likely = likely[np.isin(every[likely], templates.all)]
             found: list = [[] for _ in range(part.num_rows)]
-            for row in np.unique(np.searchsorted(bounds, likely, side="right") - 1):
-                found[row] = templates.search(every[bounds[row] : max(bounds[row], bounds[row + 1] - SHINGLE + 1)])
+            text = np.searchsorted(bounds, likely, side="right") - 1
+            for row in np.unique(text[likely + SHINGLE <= bounds[text + 1]]):  # others reach into the next text
+                found[row] = templates.search(every[bounds[row] : bounds[row + 1] - SHINGLE + 1])
             rows = [[dict(zip(("license", "start_word", "end_word", "containment"), m, strict=True)) for m in own] for own in found]
             names = [list(dict.fromkeys(m[0] for m in own)) for own in found]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names, pa.list_(pa.string())), pa.array(rows, kind)], ["doc_id", "licenses", "notices"])

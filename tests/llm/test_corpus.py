@@ -127,6 +127,11 @@ def test_license_notices_are_found_where_they_stand(spark):
     assert got[0].notices[0].start_word == 300
 
 
+def test_license_notices_do_not_span_texts(spark):
+    docs = spark.createDataFrame([(0, "released under the MIT"), (1, "License to all")], "doc_id long, text string").coalesce(1)
+    assert [x.licenses for x in licenses.find_licenses(docs).collect()] == [[], []]
+
+
 def test_language_model_beats_words_on_held_out_text(spark):
     r = random.Random(11)
     order = [sentence(r, 1) for _ in range(25)]  # each word mostly follows a certain one
