@@ -25,6 +25,7 @@ SQL_FILES: dict[str, str] = {
     "submission_scorecard": "submission_scorecard.sql",
     "site_disruption_impact": "site_disruption.sql",
     "run_validation_flow": "flow_findings.sql",
+    "run_custom_rules": "custom_findings.sql",
     "sole_source_revenue_exposure": "sole_source_exposure.sql",
     "product_recovery_exposure": "product_recovery.sql",
     "partner_spend_summary": "partner_spend.sql",
