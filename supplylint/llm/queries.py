@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplylint.llm import bpe, embedding_dedup, exact_dedup, licenses, line_dedup, lm_scoring, mixing, repeats, simhash, toxicity, word_baseline
+from supplylint.llm import bpe, embedding_dedup, exact_dedup, licenses, line_dedup, lm_scoring, mixing, repeats, simhash, toxicity, url_filter, word_baseline
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +77,14 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 50-byte strings that earlier documents contain."""
     left = repeats.drop_repeats(_table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on the URL of every page: five rules, and a model for all other hosts.
+
+    The pages have no labels of their own, so the model learns from those whose host
+    names contain words of known bad sites."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    model = url_filter.fit(url_filter.labelled_by_host(pages))
+    judged = url_filter.judge(pages, allow=["org/", "com/fr/"], block=["example.org/es/", "example.org/en/1", "com/de/"], model=model)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad")
