@@ -77,6 +77,67 @@ def to_number(c: Column | str) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), exact.try_cast(NUMBER_TYPE))
 
 
+def to_decimal(c: Column | str, places: int) -> Column:
+    """The cell rounded half away from zero to ``places`` decimals, when it is a number:
+    exact however many decimals it has, for up to 38 - ``places`` whole digits."""
+    t = F.trim(_c(c))
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(f"decimal(38,{places})"))
+
+
+# Digits of one group of ``digit_groups``: sums of billions of groups fit a bigint.
+GROUP_DIGITS = 9
+
+
+def digit_groups(c: Column | str) -> Column:
+    """The number in a cell as an array of (place, value): signed groups of nine digits,
+    place 0 ending at the point, without gaps.  Numbers of any length add up exactly when
+    the values of each place do.  NULL for other cells."""
+    t = F.trim(_c(c))
+    whole = F.regexp_extract(t, r"^[+-]?0*([0-9]*)", 1)
+    fraction = F.regexp_extract(t, r"\.([0-9]*?)0*\z", 1)
+    above = F.greatest(F.ceil(F.length(whole) / GROUP_DIGITS), F.lit(1)).cast("int")
+    below = F.ceil(F.length(fraction) / GROUP_DIGITS).cast("int")
+    digits = F.concat(F.lpad(whole, above * GROUP_DIGITS, "0"), F.rpad(fraction, below * GROUP_DIGITS, "0"))
+    number = F.struct(digits.alias("digits"), above.alias("above"), F.when(t.startswith("-"), -1).otherwise(1).alias("sign"))
+
+    def groups(n: Column) -> Column:
+        def group(i: Column) -> Column:
+            value = F.substring(n["digits"], i * GROUP_DIGITS + 1, F.lit(GROUP_DIGITS)).cast("long") * n["sign"]
+            return F.struct((n["above"] - 1 - i).alias("place"), value.alias("value"))
+
+        return F.transform(F.sequence(F.lit(0), (F.length(n["digits"]) / GROUP_DIGITS).cast("int") - 1), group)
+
+    # The outer lambda binds the digits, so that they are worked out once.
+    return F.when(t.rlike(NUMBER_PATTERN), F.transform(F.array(number), groups)[0])
+
+
+def adds_up_to(sums: Column, total: int) -> Column:
+    """True when summed digit groups, an array of (place, value), make exactly ``total``."""
+    limit = F.lit(10**GROUP_DIGITS)
+
+    def carry(state: Column, group: Column) -> Column:
+        value = state["carry"] + group["value"] - F.when(group["place"] == 0, F.lit(total)).otherwise(F.lit(0))
+        return F.struct(F.floor(value / limit).cast("long").alias("carry"), (state["fits"] & (F.pmod(value, limit) == 0)).alias("fits"))
+
+    start = F.struct(F.lit(0).cast("long").alias("carry"), F.lit(True).alias("fits"))
+    return F.aggregate(F.array_sort(sums), start, carry, lambda state: state["fits"] & (state["carry"] == 0))
+
+
+def sum_parts(c: Column | str) -> tuple[Column, Column]:
+    """A number as its first six decimals and the rest (to 30 decimals), so that sums are
+    rounded once, at their end; see ``rounded_sum``."""
+    t = F.trim(_c(c))
+    head = F.regexp_replace(t, r"(\.[0-9]{6})[0-9]+\z", "$1").try_cast("decimal(38,6)")
+    tail = F.regexp_replace(t, r"^([+-]?)[0-9]+\.[0-9]{6}([0-9]+)\z", "$10.000000$2").try_cast("decimal(38,30)")
+    number, long = t.rlike(NUMBER_PATTERN), t.rlike(r"\.[0-9]{7}")
+    return F.when(number, head), F.when(number & long, tail)
+
+
+def rounded_sum(head: Column, tail: Column) -> Column:
+    """The sum of both parts, rounded to six decimals."""
+    return (F.coalesce(head, F.lit(0)) + F.round(F.coalesce(tail, F.lit(0)), 6).cast("decimal(38,6)")).cast("decimal(38,6)")
+
+
 def number_order(c: Column | str) -> Column:
     """A key that orders cells as the numbers they hold, whatever their length; NULL for
     other cells.  It holds the sign, the length of the whole part, and the digits; those

@@ -15,10 +15,12 @@ per submission and sheet, so results do not depend on partitioning.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import values as V
 from .context import order_key
 
 _SUB = "submission_id"
@@ -100,6 +102,38 @@ def mark_group_size(
     )
 
 
+def mark_conflicts(df: DataFrame, keys: Sequence[str], values: dict[str, Column], tag: str, source: DataFrame | None = None) -> DataFrame:
+    """Add one boolean column per entry of ``values`` (flag: value): the row's group carries
+    two or more different non-NULL values.  Groups with a NULL key never conflict.
+
+    All values of a key share one aggregate and one join."""
+    filled = reduce(lambda a, b: a & b, (F.col(k).isNotNull() for k in keys))
+    ends = {f"__{flag}_{end}": pick(value) for flag, value in values.items() for end, pick in (("lo", F.min), ("hi", F.max))}
+    fired = {flag: F.coalesce(filled & (F.col(f"__{flag}_lo") != F.col(f"__{flag}_hi")), F.lit(False)) for flag in values}
+    return join_group_stats(df, keys, ends, where=filled, null_safe=False, tag=tag, source=source, finish=fired)
+
+
+def mark_wrong_total(df: DataFrame, keys: Sequence[str], value: str, total: int, flag: str, source: DataFrame) -> DataFrame:
+    """Add boolean ``flag``: the numbers in ``value`` over the row's group in ``source`` do not
+    add up to exactly ``total``.  Other cells add nothing; a group without numbers or with a
+    NULL key is never flagged.
+
+    Numbers of any length are added by groups of digits: first within each place, with
+    partial aggregation, then over the few places of a group."""
+    groups = source.where(reduce(lambda a, b: a & b, (F.col(k).isNotNull() for k in keys)))
+    places = groups.select(_SUB, *keys, F.inline(V.digit_groups(value))).groupBy(_SUB, *keys, "place").agg(F.sum("value").alias("value"))
+    sums = f"__{flag}_sums"
+    return join_group_stats(
+        df,
+        keys,
+        {sums: F.collect_list(F.struct("place", "value"))},
+        null_safe=False,
+        tag=flag,
+        source=places,
+        finish={flag: F.coalesce(~V.adds_up_to(F.col(sums), total), F.lit(False))},
+    )
+
+
 def mark_conflict(
     df: DataFrame,
     keys: Sequence[str],

@@ -3,6 +3,8 @@ exposure of products."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,17 +48,16 @@ def site_link_reach(spark: SparkSession, base: str) -> DataFrame:
 
 
 def first_revenue(wb: Workbooks) -> DataFrame:
-    """Per submission and product: the annual revenue of its first product row."""
-    revenue = sum(
-        (F.coalesce(V.to_amount(F.col(f"__first.{q}")).cast("decimal(38,6)"), F.lit(0)) for q in QUARTERS[1:]),
-        F.coalesce(V.to_amount(F.col(f"__first.{QUARTERS[0]}")).cast("decimal(38,6)"), F.lit(0)),
-    )
+    """Per submission and product: the annual revenue of its first product row, in the two
+    parts of ``sum_parts`` (revenue and revenue_rest)."""
+    quarters = [V.sum_parts(V.strip_money(F.col(f"__first.{q}"))) for q in QUARTERS]
+    head, tail = (reduce(lambda a, b: a + b, (F.coalesce(part, F.lit(0)) for part in parts)) for parts in zip(*quarters))
     return (
         wb.rows("products")
         .where(F.col("product_name").isNotNull())
         .groupBy("submission_id", "product_name")
         .agg(F.min(F.struct(order_key().alias("o"), *[F.col(q) for q in QUARTERS])).alias("__first"))
-        .select("submission_id", "product_name", revenue.cast("decimal(38,6)").alias("revenue"))
+        .select("submission_id", "product_name", head.cast("decimal(38,6)").alias("revenue"), tail.cast("decimal(38,30)").alias("revenue_rest"))
     )
 
 
@@ -83,7 +84,8 @@ def sole_source_revenue_exposure(spark: SparkSession, base: str) -> DataFrame:
         )
     )
     return parts.join(first_revenue(wb), ["submission_id", "product_name"], "left").select(
-        "submission_id", "product_name", "parts", "sole_source_parts", "revenue"
+        "submission_id", "product_name", "parts", "sole_source_parts",
+        F.when(F.col("revenue").isNotNull(), V.rounded_sum(F.col("revenue"), F.col("revenue_rest"))).alias("revenue"),
     )
 
 
@@ -103,7 +105,7 @@ def site_disruption_impact(spark: SparkSession, base: str) -> DataFrame:
     counts = [
         made.groupBy(*site).agg(F.count(F.when(F.col(pair[0]).isNotNull() & F.col(pair[1]).isNotNull(), F.lit(1))).alias("partner_parts")),
         parts.groupBy(*site).agg(F.count(F.lit(1)).alias("parts")),
-        at_risk.groupBy(*site).agg(F.count(F.lit(1)).alias("products"), F.sum("revenue").alias("revenue")),
+        at_risk.groupBy(*site).agg(F.count(F.lit(1)).alias("products"), V.rounded_sum(F.sum("revenue"), F.sum("revenue_rest")).alias("revenue")),
     ]
     joined = counts[0].join(counts[1], site, "left").join(counts[2], site, "left")
     zero = F.lit(0).cast("long")

@@ -185,7 +185,7 @@ def tier_parent_mismatch(spark: SparkSession, base: str) -> DataFrame:
     return rule_findings(
         spark, base, "partners", partners_suite, ["higher_tier_partner_invalid_tier"],
         keep=KEEP + ("parent_tiers",),
-    ).select(*KEEP, "rule", "parent_tiers")
+    ).select(*KEEP, "rule", F.transform("parent_tiers", lambda t: t.try_cast("int")).alias("parent_tiers"))
 
 
 def non_numeric_scores(spark: SparkSession, base: str) -> DataFrame:
@@ -219,7 +219,7 @@ def merge_partner_duplicates(spark: SparkSession, base: str) -> DataFrame:
     wb = Workbooks(spark, base)
     first = F.min(order_key())
     aggs = [F.count(F.lit(1)).alias("rows"), first.alias("__first")]
-    aggs += [F.max(V.to_score(s)).cast("decimal(38,2)").alias(s) for s in SCORES]
+    aggs += [F.max(V.to_decimal(s, 2)).alias(s) for s in SCORES]
     merged = wb.rows("partners").groupBy("submission_id", *MERGE_KEY).agg(*aggs)
     return merged.select(
         "submission_id",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import values as V
 from ..operators.context import Workbooks, order_key
-from ..operators.groups import join_group_stats, mark_conflict, mark_repeats
+from ..operators.groups import join_group_stats, mark_conflicts, mark_repeats
 from ..operators.rules import ERROR, WARNING, Rule, Suite
 from .common import rule_findings
 
@@ -37,7 +37,7 @@ def products_suite(wb: Workbooks) -> Suite:
         ],
         Rule("duplicate_product_tab", WARNING, c("product_repeat"), ("product_repeat",)),
         *[
-            Rule(f"{q}_multiple", WARNING, c(f"{q}_conflict"), (f"{q}_conflict",))
+            Rule(f"{q}_multiple", WARNING, c(f"{q}_conflict"), ("revenue_conflicts",))
             for q in QUARTERS
         ],
     ]
@@ -45,11 +45,10 @@ def products_suite(wb: Workbooks) -> Suite:
         "product_repeat": lambda df, base: mark_repeats(
             df, ["product_name", *HIERARCHY], "product_repeat", source=base
         ),
+        "revenue_conflicts": lambda df, base: mark_conflicts(
+            df, ["product_name"], {f"{q}_conflict": F.col(q) for q in QUARTERS}, "revenue_conflicts", source=base
+        ),
     }
-    for q in QUARTERS:
-        helpers[f"{q}_conflict"] = (
-            lambda df, base, q=q: mark_conflict(df, ["product_name"], F.col(q), f"{q}_conflict", source=base)
-        )
     return Suite("products", rules, helpers)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..catalog import QUALIFICATION_STATUSES, SOURCING_TYPES
 from ..functions import values as V
 from ..operators.context import Workbooks
-from ..operators.groups import join_group_stats, mark_conflict, mark_repeats
+from ..operators.groups import mark_conflict, mark_conflicts, mark_repeats, mark_wrong_total
 from ..operators.rules import ERROR, WARNING, Rule, Suite
 from .common import rule_findings, mark_tier_one
 
@@ -23,30 +23,6 @@ ID_RULES = ("either_cpn_ppn", "customer_part_blank", "partner_part_blank", "part
 CONFLICT_RULES = ("part_category_unique", "multiple_description", "multiple_spends")
 
 
-def _split_totals(df: DataFrame, base: DataFrame) -> DataFrame:
-    """Per submission and part: how many splits are numbers and their exact total."""
-    v = V.to_number("split")
-    bad = (F.col("__split_n") > F.lit(0)) & (
-        F.col("__split_big")
-        | F.col("__split_total").isNull()
-        | (F.col("__split_total") != F.lit(100))
-    )
-    return join_group_stats(
-        df,
-        ["part_number"],
-        {
-            "__split_n": F.count(F.when(V.is_number("split"), F.lit(1))),
-            "__split_total": F.try_sum(v),
-            "__split_big": F.max(V.is_number("split") & v.isNull()),
-        },
-        where=F.col("part_number").isNotNull(),
-        null_safe=False,
-        tag="split",
-        source=base,
-        finish={"split_sum_bad": F.col("part_number").isNotNull() & F.coalesce(bad, F.lit(False))},
-    )
-
-
 def sourcing_suite(wb: Workbooks) -> Suite:
     c = F.col
     rules = [
@@ -79,7 +55,7 @@ def sourcing_suite(wb: Workbooks) -> Suite:
         ),
         Rule("split_sum_invalid", ERROR, c("split_sum_bad"), ("split_sum",)),
         *[Rule(k, ERROR, ~V.score_in(s, 1, 10)) for k, s in zip(SCORE_RULES, SCORES)],
-        Rule("part_category_unique", ERROR, c("category_conflict"), ("category_conflict",)),
+        Rule("part_category_unique", ERROR, c("category_conflict"), ("part_conflicts",)),
         Rule(
             "custpart_partnername_partnerpart_invalid",
             WARNING,
@@ -91,7 +67,7 @@ def sourcing_suite(wb: Workbooks) -> Suite:
             "multiple_description",
             WARNING,
             c("description_conflict"),
-            ("description_conflict",),
+            ("part_conflicts",),
         ),
         Rule(
             "scv_false",
@@ -103,12 +79,13 @@ def sourcing_suite(wb: Workbooks) -> Suite:
     ]
     helpers = {
         "tier_one": lambda df, base: mark_tier_one(df, wb, "partner_name", "tier_one"),
-        "split_sum": _split_totals,
-        "category_conflict": lambda df, base: mark_conflict(
-            df, ["part_number"], F.col("part_category"), "category_conflict", source=base
-        ),
-        "description_conflict": lambda df, base: mark_conflict(
-            df, ["part_number"], F.lower(F.col("description")), "description_conflict", source=base
+        "split_sum": lambda df, base: mark_wrong_total(df, ["part_number"], "split", 100, "split_sum_bad", base),
+        "part_conflicts": lambda df, base: mark_conflicts(
+            df,
+            ["part_number"],
+            {"category_conflict": F.col("part_category"), "description_conflict": F.lower(F.col("description"))},
+            "part_conflicts",
+            source=base,
         ),
         "spend_conflict": lambda df, base: mark_conflict(
             df, ["partner_part_number"], F.col("annual_spend_on_partner_part"), "spend_conflict", source=base
@@ -194,6 +171,7 @@ def partner_spend_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per submission and partner: rows, total valid spend and unreadable spends."""
     spend = F.col("annual_spend_on_partner_part")
     valid = V.is_amount(spend)
+    head, tail = (F.sum(F.when(valid, part)) for part in V.sum_parts(V.strip_money(spend)))
     return (
         Workbooks(spark, base)
         .rows("sourcing")
@@ -201,9 +179,7 @@ def partner_spend_summary(spark: SparkSession, base: str) -> DataFrame:
         .groupBy("submission_id", "partner_name")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.coalesce(F.sum(F.when(valid, V.to_amount(spend).cast("decimal(24,12)"))), F.lit(0))
-            .cast("decimal(38,6)")
-            .alias("spend"),
+            V.rounded_sum(head, tail).alias("spend"),
             F.count(F.when(spend.isNotNull() & ~valid, F.lit(1))).alias("invalid_spends"),
         )
     )
