@@ -44,9 +44,11 @@ def write_csv_per_file(df: DataFrame, path: str, key: str = "file_id") -> None:
     )
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
-    """Write a table as header CSV files with the same quoting rules."""
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "error", partition_by: str | None = None) -> None:
+    """Write a table as header CSV files with the same quoting rules, in one folder per
+    value of ``partition_by`` if given.  Files in name order keep the order of the rows."""
+    writer = df.write.mode(mode).options(**CSV_OPTIONS)
+    (writer.partitionBy(partition_by) if partition_by else writer).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str], key: str | None = "file_id") -> DataFrame:
