@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 from supplylint.llm.texts import cut, slices, word_hashes
 from supplylint.session import ship_library
 
+log = logging.getLogger(__name__)
+
 MARGINALS = ("source", "lang", "topic")
 TOPICS = 8
 _DIMENSIONS = 32
-#: Groups with a smaller share of the tokens are lifted no more than the smallest other one.
+#: Groups with a smaller share of the tokens are mixed as one group.
 LEAST_SHARE = 0.01
 
 
@@ -52,38 +55,59 @@ def with_topics(rows: DataFrame, topics: int = TOPICS) -> DataFrame:
     return model.transform(vectors).withColumn("topic", F.col("__topic").cast("string")).drop("__vector", "__topic")
 
 
-def smoothed(cells: DataFrame, name: str, power: float) -> DataFrame:
+def large_groups(cells: DataFrame, name: str) -> list[str]:
+    """The groups of one marginal with at least ``LEAST_SHARE`` of the tokens: at most
+    ``1 / LEAST_SHARE``, whatever the corpus."""
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    groups = cells.groupBy(name).agg(F.sum("tokens").alias("tokens")).where(F.col("tokens") >= LEAST_SHARE * total)
+    return sorted(r[0] for r in groups.collect())
+
+
+def merged(name: str, groups: list[str]) -> Column:
+    """A group's name, or null for the small ones, which are mixed as one group."""
+    return F.when(F.col(name).isin(groups), F.col(name))
+
+
+def smoothed(tokens: np.ndarray, axis: int, power: float) -> np.ndarray:
     """Target shares of one marginal: its present token shares, raised to a power below
     one (which lifts small groups) and scaled to a sum of one.
 
-    The sample shrinks with the highest lift.  So groups below ``LEAST_SHARE`` get the lift
-    of the smallest group above it: a few rows with a misspelt source cost no others."""
-    groups = cells.groupBy(name).agg(F.sum("tokens").cast("double").alias("__tokens"))
-    least = LEAST_SHARE * (groups.agg(F.sum("__tokens")).first()[0] or 1.0)
-    least = groups.where(F.col("__tokens") >= least).agg(F.min("__tokens")).first()[0] or least
-    lift = F.pow(F.greatest("__tokens", F.lit(least)), F.lit(power - 1))
-    shares = groups.select(name, (F.col("__tokens") * lift).alias("__share"))
-    total = shares.agg(F.sum("__share")).first()[0] or 1.0
-    return shares.select(name, (F.col("__share") / F.lit(total)).alias(f"{name}_target"))
-
-
-def rake(cells: DataFrame, names: tuple[str, ...] = MARGINALS, rounds: int = 40, tolerance: float = 1e-3) -> DataFrame:
-    """Iterative proportional fitting: scale ``weight`` along one marginal after the
-    other until every group's share is within ``tolerance`` of its target (relative).
-
-    ``cells`` has one row per combination of groups with ``tokens`` above zero and the
-    columns ``<name>_target``.  Returns them with ``weight`` adding up to one."""
-    now = cells.withColumn("weight", F.col("tokens").cast("double"))
-    for _ in range(rounds):
-        for name in names:
-            sums = now.groupBy(name).agg(F.sum("weight").alias("__sum"))
-            now = now.join(sums, name).withColumn("weight", F.col("weight") * F.col(f"{name}_target") / F.col("__sum")).drop("__sum")
-        now = cut(now)
-        # after a full round, the last marginal fits; the first is off by the most
-        off = now.groupBy(names[0]).agg(F.max(F.abs(F.lit(0.0) + F.col(f"{names[0]}_target"))).alias("t"), F.sum("weight").alias("w"))
-        if (off.agg(F.max(F.abs(F.col("w") / F.col("t") - 1))).first()[0] or 0) <= tolerance:
+    The last entry holds all small groups together.  The sample shrinks with the highest
+    lift, so they get that of the smallest large group: a few rows with a misspelt source
+    cost no others."""
+    now = tokens.sum(axis=tuple(i for i in range(tokens.ndim) if i != axis))
+    large = now[:-1][now[:-1] > 0]
+    least = large.min() if len(large) else 1.0
+    lift = np.append(np.maximum(now[:-1], least), least) ** (power - 1)
+    return now * lift / max((now * lift).sum(), 1e-300)
+
+
+def deviations(weights: np.ndarray, targets: list[np.ndarray]) -> list[np.ndarray]:
+    """How far each group's share is off its target, relative to it, by marginal."""
+    sums = [weights.sum(axis=tuple(i for i in range(weights.ndim) if i != axis)) for axis in range(weights.ndim)]
+    return [np.abs(np.divide(s, t, out=np.ones_like(s), where=t > 0) - 1) for s, t in zip(sums, targets, strict=True)]
+
+
+def rake(tokens: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-3, patience: int = 20) -> np.ndarray:
+    """Iterative proportional fitting: scale the weights along one marginal after the other
+    until every group's share in all marginals is within ``tolerance`` of its target.
+
+    Where groups hardly overlap, no weights meet all targets; then it ends once ``patience``
+    rounds brought the worst group no closer by a thousandth, with the best weights found."""
+    weights = tokens / max(tokens.sum(), 1e-300)
+    best, least, idle = weights, np.inf, 0
+    while idle < patience:
+        for axis, target in enumerate(targets):
+            others = tuple(i for i in range(tokens.ndim) if i != axis)
+            sums = weights.sum(axis=others)
+            weights = weights * np.expand_dims(np.divide(target, sums, out=np.zeros_like(sums), where=sums > 0), others)
+        worst = max(d.max() for d in deviations(weights, targets))
+        idle = 0 if worst < 0.999 * least else idle + 1
+        if worst < least:
+            best, least = weights, worst
+        if worst <= tolerance:
             break
-    return now
+    return best
 
 
 def sampled(docs: DataFrame, power: float = 0.9, topics: int = TOPICS, seed: str = "mixture") -> DataFrame:
@@ -93,22 +117,39 @@ def sampled(docs: DataFrame, power: float = 0.9, topics: int = TOPICS, seed: str
     A document's probability is its cell's fitted weight over its tokens, scaled so
     that the most wanted cell is taken whole.  The draw compares it with a hash of
     doc_id and text: it is the same on every run and machine.  ``docs`` needs doc_id,
-    text, source and lang; null groups form a group of their own; repeated rows share
-    one draw; documents without words have probability one and weigh nothing.
+    text, source and lang; null groups form a group of their own; groups with less than
+    a hundredth of the tokens are mixed as one; repeated rows share one draw; documents
+    without words have probability one and weigh nothing.  Targets that no sample can meet
+    are logged as a warning.
 
     Returns one row per input row: doc_id, source, lang, topic, tokens, probability,
     sampled and hash (of the text)."""
     rows = cut(with_topics(cut(measured(docs)), topics).drop("histogram"))
     cells = cut(rows.where("tokens > 0").groupBy(*MARGINALS).agg(F.sum("tokens").alias("tokens")))
-    targets = cells
-    for name in MARGINALS:
-        targets = targets.join(smoothed(cells, name, power), name)
-    fitted = rake(cut(targets)).withColumn("__rate", F.col("weight") / F.col("tokens"))
-    most = fitted.agg(F.max("__rate")).first()[0] or 1.0
-    rates = cut(fitted.select(*MARGINALS, (F.col("__rate") / F.lit(most)).alias("__rate")))
+    large = {name: large_groups(cells, name) for name in MARGINALS}
+    keys = [merged(name, groups).alias(name) for name, groups in large.items()]
+    # at most 101 groups a marginal, and far fewer topics: small at any corpus size
+    found = cells.groupBy(*keys).agg(F.sum("tokens").alias("tokens")).collect()
+    places = [{group: i for i, group in enumerate([*large[name], None])} for name in MARGINALS]
+    tokens = np.zeros([len(p) for p in places])
+    for r in found:
+        tokens[tuple(p[r[name]] for p, name in zip(places, MARGINALS, strict=True))] = r.tokens
+    targets = [smoothed(tokens, axis, power) for axis in range(tokens.ndim)]
+    weights = rake(tokens, targets)
+    for name, groups, off in zip(MARGINALS, places, deviations(weights, targets), strict=True):
+        if missed := {g: round(float(d), 4) for g, d in zip(groups, off, strict=True) if found and d > 1e-3 and tokens.take(groups[g], MARGINALS.index(name)).any()}:
+            log.warning("no sample meets the targets of these %s groups (relative distance): %s", name, missed)
+    rate = np.divide(weights, tokens, out=np.zeros_like(weights), where=tokens > 0)
+    rate /= rate.max(initial=0) or 1.0
+    known = [tuple(r[name] for name in MARGINALS) for r in found]
+    rates = docs.sparkSession.createDataFrame(
+        [(*cell, float(rate[tuple(p[g] for p, g in zip(places, cell, strict=True))])) for cell in known],
+        ", ".join(f"__{name} string" for name in MARGINALS) + ", __rate double",
+    )
+    same = [merged(name, large[name]).eqNullSafe(F.col(f"__{name}")) for name in MARGINALS]
     uniform: Column = F.shiftrightunsigned(F.xxhash64("doc_id", "hash", F.lit(seed)), 11) / F.lit(float(1 << 53))
     return (
-        rows.join(rates, list(MARGINALS), "left")
+        rows.join(F.broadcast(rates), same, "left")
         .withColumn("probability", F.when(F.col("tokens") > 0, F.col("__rate")).otherwise(1.0))
         .withColumn("sampled", uniform < F.col("probability"))
         .select("doc_id", *MARGINALS, "tokens", "probability", "sampled", "hash")

@@ -205,7 +205,9 @@ def fit(docs: DataFrame, labels: DataFrame, training: Column | None = None, limi
     vectors = measured.coalesce(2).withColumn("__vector", array_to_vector("__features"))
     boosting = GBTClassifier(labelCol="label", featuresCol="__vector", predictionCol="__class", maxIter=20, maxDepth=3, stepSize=0.3, seed=7)
     boosting.setRawPredictionCol("__raw").setProbabilityCol("__probability").setMinInstancesPerNode(5)
-    trees = boosting.fit(vectors.where("__fold < 4").cache())
+    growing = vectors.where("__fold < 4").cache()
+    trees = boosting.fit(growing)
+    growing.unpersist()
     model = Model(learned, trees)
     model.calibration = IsotonicRegression(labelCol="label", featuresCol="__margin", predictionCol="__calibrated").fit(
         model._margin(measured.where("__fold = 4")).select("label", "__margin")
