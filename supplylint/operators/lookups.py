@@ -92,10 +92,9 @@ def mark_presence(df: DataFrame, wb: Workbooks, sheets: Sequence[str]) -> DataFr
 def mark_in_picklist(df: DataFrame, values: DataFrame, column: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: the column's value is one of the picklist values.
 
-    The picklist is shared by all submissions and has a fixed size that does not grow
-    with the data, so it is broadcast."""
+    The picklist is shared by all submissions and small, so Spark broadcasts it by itself."""
     vals = values.groupBy(F.col("value").alias(f"__{flag}_v")).agg(F.lit(True).alias(f"__{flag}_hit"))
-    joined = df.join(F.broadcast(vals), F.col(column) == F.col(f"__{flag}_v"), "left")
+    joined = df.join(vals, F.col(column) == F.col(f"__{flag}_v"), "left")
     return joined.select(
         *[F.col(c) for c in df.columns], F.coalesce(F.col(f"__{flag}_hit"), F.lit(False)).alias(flag)
     )
