@@ -17,11 +17,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplylint.llm.texts import IS_SPACE, LOWER, cut, flat, mix, pack, slices, unpack
+from supplylint.llm.texts import IS_SPACE, LOWER, cut, flat, mix, slices
 from supplylint.session import ship_library
 
 DEPTH = 5
@@ -36,13 +37,16 @@ _BYTE = np.uint64(8)
 def symbols(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For every symbol of the texts, its ``DEPTH`` predecessors, the nearest one first,
     and itself in one integer; and the number of symbols before each text.  Symbols are the
-    bytes with A-Z in lower case and each run of white space as one space, then an end sign."""
+    bytes with A-Z in lower case and each run of white space between words as one space,
+    then an end sign."""
     data, offsets = flat(column)
     space = IS_SPACE[data]
     after = np.concatenate([[False], space[:-1]]) if len(space) else space
     starts = offsets[:-1][np.diff(offsets) > 0]
     after[starts] = True  # no space at the start of a text
-    keep = ~(space & after)
+    words = np.concatenate([[0], np.cumsum(~space)])
+    closing = words[1:] == np.repeat(words[offsets[1:]], np.diff(offsets))  # no space at its end either
+    keep = ~(space & (after | closing))
     kept = np.concatenate([[0], np.cumsum(keep)])[offsets]
     raw = np.where(space, 32, LOWER[data])[keep].astype(np.uint64)
     # DEPTH end signs after each text: the first is a symbol, all are context for the next
@@ -59,6 +63,21 @@ def symbols(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys, kept + np.arange(texts + 1)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Integers as compressed steps, with the bytes of equal weight side by side: the steps
+    of a part's ascending keys take a third less room that way."""
+    steps = np.diff(values, prepend=values.dtype.type(0))
+    planes = np.ascontiguousarray(steps.view(np.uint8).reshape(-1, values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(raw: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    size = int.from_bytes(raw[:8], "little") * width
+    planes = np.frombuffer(pa.decompress(raw[8:], size, "zstd", asbytes=True), np.uint8)
+    return np.cumsum(np.ascontiguousarray(planes.reshape(width, -1).T).view(kind).ravel(), dtype=kind)
+
+
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function for x > 0 (Stirling's series, shifted by 8)."""
     product = np.ones_like(x)
@@ -236,8 +255,8 @@ def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
 def _received(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for b in batches:
-        keys += [unpack(raw, np.uint64) for raw in b.column("keys").to_pylist()]
-        counts += [unpack(raw, np.int64) for raw in b.column("counts").to_pylist()]
+        keys += [unpacked(raw, np.uint64) for raw in b.column("keys").to_pylist()]
+        counts += [unpacked(raw, np.int64) for raw in b.column("counts").to_pylist()]
     return _merged(keys, counts)
 
 
@@ -250,8 +269,8 @@ def fit(docs: DataFrame) -> Model:
     def rows(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         order, dealt = _dealt(keys, parts)
         for p, a, b in dealt:
-            packed = [pa.array([pack(x[order[a:b]])], pa.binary()) for x in (keys, counts)]
-            yield pa.RecordBatch.from_arrays([pa.array([p], pa.int32()), *packed], ["part", "keys", "counts"])
+            columns = [pa.array([packed(x[order[a:b]])], pa.binary()) for x in (keys, counts)]
+            yield pa.RecordBatch.from_arrays([pa.array([p], pa.int32()), *columns], ["part", "keys", "counts"])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in slices(batches, limit=CHUNK_BYTES):
@@ -283,7 +302,7 @@ def fit(docs: DataFrame) -> Model:
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, hash, score, bits_per_byte) of every row's whole text: the log10
-    probability of its symbols, and the code length per byte.  ``hash`` identifies the
+    probability of its symbols, and the code length per byte of the text as it stands.  ``hash`` identifies the
     text; a null text is scored as an empty one, and repeated rows alike."""
     ship_library(docs.sparkSession)
     parts = model.parts
@@ -305,19 +324,19 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             keys = np.unique(np.concatenate([k for k, _, _ in _coded(texts)]))
             order, dealt = _dealt(keys, parts)
             for p, a, b in dealt:
-                yield row(p, pack(keys[order[a:b]]))
+                yield row(p, packed(keys[order[a:b]]))
             chunk += 1
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked, known, counts = [], [], []
         for b in batches:
             for chunk, part, body, n in zip(*(b.column(c).to_pylist() for c in ("chunk", "part", "body", "counts")), strict=True):
-                keys = unpack(body, np.uint64)
+                keys = unpacked(body, np.uint64)
                 if n is None:
                     asked.append((chunk, part, keys))
                 else:
                     known.append(keys)
-                    counts.append(unpack(n, np.int64))
+                    counts.append(unpacked(n, np.int64))
         if not asked:
             return
         wanted = [k for _, _, k in asked]
@@ -338,7 +357,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 answers = sorted(batch.column("answers")[i].as_py(), key=lambda a: a["part"])
                 values[_dealt(keys, parts)[0]] = np.frombuffer(b"".join(a["found"] for a in answers), np.float32)
                 sums = np.concatenate([np.add.reduceat(values[np.searchsorted(keys, k)][n], bounds[:-1]) for k, n, bounds in coded])
-                bits = -sums / np.log10(2) / np.concatenate([np.diff(bounds) for _, _, bounds in coded])
+                bits = -sums / np.log10(2) / np.maximum(1, pc.binary_length(texts.column("text")).to_numpy())
                 yield pa.RecordBatch.from_arrays([texts.column("doc_id"), texts.column("hash"), pa.array(sums), pa.array(bits)], ["doc_id", "hash", "score", "bits_per_byte"])
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
