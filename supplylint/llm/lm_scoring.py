@@ -315,10 +315,11 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         def row(part: int, body: bytes) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array([chunk], pa.int64()), pa.array([part], pa.int32()), pa.array([body], pa.binary())], ["chunk", "part", "body"])
 
+        dense = pa.Codec("zstd", compression_level=7)  # the texts are written twice
         chunk = TaskContext.get().partitionId() << 32
         for texts in slices(batches, limit=CHUNK_BYTES):
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression=dense)) as stream:
                 stream.write_batch(texts)
             yield row(-1, sink.getvalue().to_pybytes())
             keys = np.unique(np.concatenate([k for k, _, _ in _coded(texts)]))
