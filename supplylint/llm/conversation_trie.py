@@ -143,7 +143,7 @@ def partial_nodes(ranged: DataFrame) -> DataFrame:
     schema = pa.schema([
         ("node", pa.binary()), ("parent", pa.binary()), ("range", pa.int32()),
         *((n, pa.int64()) for n in ("depth", "conv_id", "parent_conv_id", *_SUMS)), ("ends_sha256", pa.string()), ("pieces", pa.list_(pa.string())),
-    ])
+    ])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, place = [], None
@@ -167,7 +167,7 @@ def member_digests(split: DataFrame) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, running = None, None
-        row = lambda: pa.RecordBatch.from_arrays([pa.array([now], pa.binary()), pa.array([running.hexdigest()])], ["node", "digest"])
+        row = lambda: pa.RecordBatch.from_arrays([pa.array([now], pa.binary()), pa.array([running.hexdigest()])], ["node", "digest"])
         for batch in batches:
             for node, piece in zip(batch.column("node").to_pylist(), batch.column("piece").to_pylist(), strict=True):
                 if node != now:

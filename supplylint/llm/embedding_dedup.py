@@ -40,7 +40,7 @@ def _linked(left: pa.Table, right: pa.Table | None, table: int, threshold: float
     within one).  A pair counts in the first table only that puts it in one bucket."""
     both = left if right is None else pa.concat_tables([left, right])
     ids, sizes = both["cls"].to_numpy(), both["size"].to_numpy()
-    unpack = lambda name, kind: np.frombuffer(b"".join(both[name].to_pylist()), kind).reshape(len(ids), -1)
+    unpack = lambda name, kind: np.frombuffer(b"".join(both[name].to_pylist()), kind).reshape(len(ids), -1)
     vectors, codes = unpack("vector", np.float32).astype(np.float64), unpack("codes", np.int32)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     split = left.num_rows
@@ -106,7 +106,7 @@ def near_vectors(table: DataFrame, threshold: float = 0.9) -> DataFrame:
                     pa.array([c.astype(np.int32).tobytes() for c in codes], pa.binary()), pa.array([c.tolist() for c in codes], pa.list_(pa.int64())),
                 ],
                 ["cls", "size", "vector", "codes", "buckets"],
-            )
+            )
 
     coded = cut(classes.select("cls", "size", "embedding").mapInArrow(hashed, "cls long, size long, vector binary, codes binary, buckets array<long>"))
     # The length of a vector is part of its bucket: different lengths are never compared.

@@ -16,7 +16,7 @@ def recipes(docs: DataFrame) -> DataFrame:
     """doc_id, text_sha256 and the chunks of each text in order as (id, check): a
     64-bit hash that identifies the chunk, and 60 bits of its SHA-256 digest."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    chunk = lambda c: F.struct(
+    chunk = lambda c: F.struct(
         F.xxhash64(c).alias("id"), F.conv(F.substring(F.sha2(c, 256), 1, 15), 16, 10).cast("long").alias("check")
     )
     return docs.select(

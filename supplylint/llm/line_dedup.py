@@ -1,7 +1,8 @@
-"""Removal of line runs that repeat earlier ones, by fingerprints.
+"""Removal of line runs that repeat earlier ones, by winnowing.
 
-Every position has a fingerprint: a selection of them would miss short runs, depending on
-the lines around."""
+A window of two slides over the hashes of a text's lines and selects the smaller one, so
+every run of two lines or more holds a selected line.  Only selected lines are looked up
+across the corpus; where one occurs again, the match is extended to both sides."""
 
 from __future__ import annotations
 
@@ -9,15 +10,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplylint.llm.texts import IS_SPACE, cut, flat, mix, prefix_hash, range_hash, slices, spans
+from supplylint.llm.texts import IS_SPACE, cut, flat, prefix_hash, range_hash, slices, spans
 from supplylint.session import ship_library
 
-#: Lines that one fingerprint covers.  Shorter runs count as repeated only if they are
-#: a line of ``LONG_WORDS`` words or more: short stock lines stay.
-GRAM = 2
+#: Two lines in a row count as a run, and so does a single line of so many words or more:
+#: short stock lines stay.
 LONG_WORDS = 10
 #: Scripts without spaces write whole sentences as one word, so a line also counts as
 #: having a word for each so many bytes.
@@ -40,44 +40,71 @@ def line_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return range_hash(prefix_hash(data), starts, ends).view(np.int64), long, before[bounds]
 
 
-def fingerprints(lines: np.ndarray, long: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One hash for each run of ``GRAM`` lines of a text and for each long line, the first
-    line that it covers, and the line after the last."""
-    n = max(0, len(lines) - GRAM + 1)
-    prints = np.zeros(n, np.uint64)
-    for i in range(GRAM):
-        prints = mix(prints + lines[i : i + n].view(np.uint64))
-    alone = np.flatnonzero(long)
-    starts = np.concatenate([np.arange(n), alone])
-    return np.concatenate([prints.view(np.int64), lines[alone]]), starts, starts + np.repeat([GRAM, 1], [n, len(alone)])
+def winnowed(lines: np.ndarray, long: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which lines stand for their text: in every window of two, the one with the smaller
+    hash (of equals, the first), and every long line.
+
+    Returns the numbers of these lines, and whether a window that selects each one goes
+    on to the line before it and to the line after it.  What a window selects depends on
+    its own lines alone, so equal pairs of lines select the same one everywhere."""
+    n = len(lines)
+    within = np.ones(n, bool)
+    within[bounds[bounds > 0] - 1] = False  # no window begins with a text's last line
+    first = np.ones(n, bool)
+    first[:-1] = lines[:-1] <= lines[1:]
+    after, before = within & first, np.zeros(n, bool)
+    before[1:] = (within & ~first)[:-1]
+    chosen = np.flatnonzero(before | after | long)
+    return chosen, before[chosen], after[chosen]
 
 
 def _spots(docs: DataFrame) -> DataFrame:
-    """Per text: its key (doc_id, hash of the text), and the fingerprints with the lines
-    that they cover."""
+    """Per text: its key (doc_id, hash of the text), and the selected lines with their
+    places and the neighbours that a match may extend to."""
+    fields = [("line", pa.int64()), ("at", pa.int32()), ("before", pa.int64()), ("after", pa.int64()), ("long", pa.bool_())]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             hashes, long, bounds = line_hashes(part.column("text"))
-            found = [fingerprints(hashes[a:b], long[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
-            arrays = [part.column("id"), part.column("hash"), *(pa.array(x, pa.list_(pa.int64())) for x in zip(*found, strict=True))]
-            yield pa.RecordBatch.from_arrays(arrays, ["id", "hash", "print", "start", "end"])
+            chosen, before, after = winnowed(hashes, long, bounds)
+            at = chosen - np.repeat(bounds[:-1], np.diff(np.searchsorted(chosen, bounds)))
+            values = [
+                pa.array(hashes[chosen]), pa.array(at, pa.int32()), pa.array(hashes[chosen - 1], mask=~before),
+                pa.array(hashes[np.minimum(chosen + 1, len(hashes) - 1)], mask=~after), pa.array(long[chosen]),
+            ]
+            picked = pa.StructArray.from_arrays(values, fields=[pa.field(*f) for f in fields])
+            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(chosen, bounds), pa.int32()), picked)
+            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("hash"), lists], ["id", "hash", "picked"])
 
     text = F.col("text").cast("string")
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("id"), F.xxhash64(text).alias("hash"), text.alias("text"))
-    return keyed.mapInArrow(run, "id long, hash long, print array<long>, start array<long>, end array<long>")
+    return keyed.mapInArrow(run, "id long, hash long, picked array<struct<line: long, at: int, before: long, after: long, long: boolean>>")
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Line runs that repeat an earlier run, per text: (id, hash, runs), where a run is
     [first line, line after the last], counted over lines that are not blank.
 
-    Every occurrence of a fingerprint but the first, in the order of doc_id and line, is
-    such a run; longer ones are several that overlap."""
+    Selected lines that occur once end the search for their windows.  The places of all
+    others are joined and extended to the line before and the line after; a match that
+    an earlier place (in the order of doc_id and line) has too is a run, and longer runs
+    are several that overlap."""
     table = cut(_spots(docs).dropDuplicates(["id", "hash"]))
-    spots = table.select("id", "hash", F.explode(F.arrays_zip("print", "start", "end")).alias("p")).select("id", "hash", "p.*")
+    places = table.select("id", "hash", F.inline("picked"))
+    shared = places.groupBy("line").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+
+    def match(start: int, end: int, *lines: str) -> Column:
+        place = F.col("at")
+        return F.struct(F.xxhash64(*lines).alias("print"), (place + start).alias("start"), (place + end).alias("end"))
+
+    extended = F.array(
+        F.when(F.col("before").isNotNull(), match(-1, 1, "before", "line")),
+        F.when(F.col("after").isNotNull(), match(0, 2, "line", "after")),
+        F.when(F.col("long"), match(0, 1, "line")),
+    )
+    spots = places.join(cut(shared), "line").select("id", "hash", F.explode(extended).alias("m")).where("m IS NOT NULL").select("id", "hash", "m.*")
     first = spots.groupBy("print").agg(F.min(F.struct("id", "hash", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = spots.join(cut(first), "print").where("struct(id, hash, start) <> first")
+    later = spots.join(first, "print").where("struct(id, hash, start) <> first")
     return later.groupBy("id", "hash").agg(F.collect_list(F.array("start", "end")).alias("runs"))
 
 

@@ -41,7 +41,7 @@ def measured(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "source", "lang", "hash", "tokens", "histogram"])
 
     text = F.col("text").cast("string")
-    label = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
+    label = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
     slim = docs.select(F.col("doc_id").cast("long"), label("source"), label("lang"), F.xxhash64(text).alias("hash"), text.alias("text"))
     return slim.mapInArrow(run, "doc_id long, source string, lang string, hash long, tokens long, histogram array<double>")
 

@@ -203,7 +203,7 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
 def run_digests(docs: DataFrame) -> DataFrame:
     """Per document: the number of runs, the one with the most periods (ties: the first,
     then the shortest period) and digests of all runs and of the collapsed text."""
-    periods = lambda r, other: r["length"] * other["period"]
+    periods = lambda r, other: r["length"] * other["period"]
     # Runs come in order of start and period, so the first of equals stays.
     best = F.aggregate(
         F.slice("runs", 2, F.greatest(F.size("runs"), F.lit(1))),

@@ -79,7 +79,7 @@ def measure(text: str, classes: WordClasses) -> list[float]:
     words = text.lower().split()
     n = max(1, len(words))
     flags = np.fromiter(map(classes.__getitem__, words), np.uint8, len(words))
-    count = lambda flag: int(np.count_nonzero(flags & flag))
+    count = lambda flag: int(np.count_nonzero(flags & flag))
     bad = np.flatnonzero(flags & (INSULT | LEARNED | DISGUISED))
     you = np.flatnonzero(flags & YOU)
     near = np.count_nonzero(np.searchsorted(you, bad + NEAR, side="right") > np.searchsorted(you, bad - NEAR))
@@ -88,7 +88,7 @@ def measure(text: str, classes: WordClasses) -> list[float]:
     return [
         min(insults, 20), insults / n, min(learned, 20), learned / n, min(count(DISGUISED), 20), count(MIXED) / n, len(you) / n,
         min(near, 20), signs[1], signs[2], signs[3], signs[4], float(np.log1p(len(words))),
-    ]
+    ]
 
 
 def with_features(docs: DataFrame, learned: frozenset[str]) -> DataFrame:

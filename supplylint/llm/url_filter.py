@@ -25,7 +25,7 @@ _LABELS = (1, 2, 3)
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host (A-Z in lower case) and path of a URL; both empty without ``://``."""
-    part = lambda group: F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)([^?#]*)", group), F.lit(""))
+    part = lambda group: F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)([^?#]*)", group), F.lit(""))
     return F.translate(part(1), _UPPER, _LOWER), part(2)
 
 
@@ -59,7 +59,7 @@ def lexical(url: Column) -> list[Column]:
     url = F.coalesce(url, F.lit(""))
     host, path = host_and_path(url)
     size = F.greatest(F.length(url), F.lit(1))
-    count = lambda text, sign: F.length(text) - F.length(F.translate(text, sign, ""))
+    count = lambda text, sign: F.length(text) - F.length(F.translate(text, sign, ""))
     lower = F.translate(url, _UPPER, _LOWER)
     named = [count(lower, c) for c in _SIGNS]
     other = F.length(F.translate(lower, _SIGNS, ""))
@@ -69,7 +69,7 @@ def lexical(url: Column) -> list[Column]:
     return [
         F.length(url), F.length(host), count(path, "/"), count(url, "0123456789") / size, count(host, "-") / F.greatest(F.length(host), F.lit(1)),
         F.when(query == "", 0).otherwise(count(query, "&") + 1), entropy,
-    ]
+    ]
 
 
 class Model:

@@ -117,7 +117,7 @@ def word_scores(docs: DataFrame, training: Column) -> DataFrame:
                 n = unpack(r["counts"], np.int32)
                 sizes = unpack(r["sizes"], np.int32)
                 text = np.repeat(np.arange(len(sizes)), sizes)
-                add_up = lambda w, text=text, k=len(sizes): np.bincount(text, w, k)
+                add_up = lambda w, text=text, k=len(sizes): np.bincount(text, w, k)
                 columns = [unpack(r["ids"], np.int64), unpack(r["texts"], np.int64)]
                 columns += [add_up(n).astype(np.int64), add_up(n * (c > 0)).astype(np.int64), add_up(n * (np.log10(c + 1) - floor))]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["id", "hash", "n_tokens", "n_known", "base_score"])

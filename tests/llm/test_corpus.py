@@ -65,6 +65,26 @@ def test_every_repeated_pair_of_lines_goes(spark):
     assert out == {i: 0 if i < 40 else 2 for i in range(80)}
 
 
+def test_line_runs_equal_brute_force(spark):
+    r = random.Random(21)
+    lines = [f"w{i} x" for i in range(30)] + [sentence(r, 10) for _ in range(6)]
+    texts = ["\n".join(r.choice(lines) for _ in range(r.randint(0, 14))) for _ in range(150)]
+    texts += [lines[0], lines[-1], lines[-1], "\n".join([lines[1]] * 5), "\n".join(lines[:2] * 3)]
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        own = text.split("\n") if text else []
+        gone = set()
+        for at in range(len(own)):
+            pair, alone = own[at : at + 2], own[at : at + 1]
+            for run in [pair] * (len(pair) == 2) + [alone] * (len(alone[0].split()) >= 10):
+                if tuple(run) in seen:
+                    gone.update(range(at, at + len(run)))
+                seen.add(tuple(run))
+        want[i] = ("\n".join(x for n, x in enumerate(own) if n not in gone), len(gone))
+    got = {x.doc_id: (x.text, x.lines_removed) for x in line_dedup.drop_repeated_lines(table(spark, texts)).collect()}
+    assert got == want
+
+
 def test_a_long_line_is_a_run_of_its_own(spark):
     r = random.Random(16)
     long, stock = sentence(r, 10), sentence(r, 2)

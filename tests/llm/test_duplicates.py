@@ -13,7 +13,7 @@ SCHEMA = "doc_id long, text string, fp string, component string"
 def rows(seed=1):
     """Made-up texts: copies, near copies, empty, null, short, long and odd white space."""
     r = random.Random(seed)
-    word = lambda: "".join(r.choice("abcdeé") for _ in range(r.randint(1, 6)))
+    word = lambda: "".join(r.choice("abcdeé") for _ in range(r.randint(1, 6)))
     base = [" ".join(word() for _ in range(n)) for n in (1, 2, 3, 40, 400, 9000)]
     texts = [None, "", " \n\t", "A b", "a  B", "a b", "a b", "x" * 30000, "x" * 30000, "x" * 29999, *base, *base]
     for _ in range(40):

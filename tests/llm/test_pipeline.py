@@ -12,7 +12,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 def corpus(n):
     r = random.Random(23)
-    word = lambda: "".join(r.choice("abcdefghij") for _ in range(r.randint(2, 8)))
+    word = lambda: "".join(r.choice("abcdefghij") for _ in range(r.randint(2, 8)))
     texts = [" ".join(word() for _ in range(30)) for _ in range(n)]
     rows = [(i, ("you stupid idiot, " * 5 if i % 7 == 0 else "") + t, "en", f"s{i % 2}") for i, t in enumerate(texts)]
     return rows + [(n + i, texts[3], "en", "s0") for i in range(5 * (n > 0))] + [(n + 5, None, None, None), (n + 6, "", "en", "s1")] * (n > 0)

@@ -92,7 +92,7 @@ def brute_trie(conversations):
         for d in range(len(path) + 1):
             leaves[path[:d]] += not children[path]
             saved[path[:d]] += (len(convs) - 1) * len(path[-1][1].encode()) if path else 0
-    digest = lambda path: hashlib.sha256(",".join(str(c) for c in sorted(members[path]) if len(conversations[c]) == len(path)).encode()).hexdigest()
+    digest = lambda path: hashlib.sha256(",".join(str(c) for c in sorted(members[path]) if len(conversations[c]) == len(path)).encode()).hexdigest()
     return sorted(
         (len(p), min(m), min(members[p[:-1]]) if p else -1, len(m), children[p], leaves[p], saved[p], digest(p)) for p, m in members.items()
     )
@@ -121,7 +121,7 @@ def test_trie_equals_brute_force(spark, monkeypatch, per_range):
 
 
 def made_up_url(r, bad):
-    word = lambda n: "".join(r.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    word = lambda n: "".join(r.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
     if bad:
         number = "".join(r.choice("0123456789abcdef") for _ in range(30))
         return f"http://{word(4)}-{word(5)}-{word(4)}.{r.choice(['top', 'example'])}/{number}?id={number[:9]}&s={word(3)}&t={r.randrange(10**6)}"
