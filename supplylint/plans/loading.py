@@ -43,7 +43,7 @@ def sourcing_lines(rows: DataFrame) -> DataFrame:
 
     lines = lines.join(settled("part_number", "description"), ["submission_id", "part_number"], "left")
     lines = lines.join(settled("partner_part_number", "annual_spend_on_partner_part"), ["submission_id", "partner_part_number"], "left")
-    pick = lambda by, column: F.when(F.col(by).isNull(), F.col(f"first.{column}")).otherwise(F.col(f"of_{by}.v"))
+    pick = lambda by, column: F.when(F.col(by).isNull(), F.col(f"first.{column}")).otherwise(F.col(f"of_{by}.v"))
     return lines.select(
         *key,
         "rows",

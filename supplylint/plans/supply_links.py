@@ -41,18 +41,18 @@ def network_links(wb: Workbooks, chosen: DataFrame) -> DataFrame:
 
     Rows are counted per link before anything is looked up, so a product with a large share
     of all rows costs one lookup per part."""
-    rows = lambda sheet: wb.rows(sheet).join(chosen.select("submission_id"), "submission_id", "left_semi")
+    rows = lambda sheet: wb.rows(sheet).join(chosen.select("submission_id"), "submission_id", "left_semi")
     links = union_sheets([
         rows(sheet).select(
             "submission_id", F.lit(f"{a}_{b}").alias("kind"), F.lit(a).alias("source_type"), F.lit("partner" if b == "parent" else b).alias("target_type"),
             F.col(source).alias("source"), F.col(target).alias("target"),
         )
         for (a, b), (sheet, source, target) in LINKS.items()
-    ]).dropna(subset=["source", "target"])
+    ]).dropna(subset=["source", "target"])
     counted = links.groupBy(*links.columns).agg(F.count(F.lit(1)).alias("rows"))
     index = union_sheets([
         rows(sheet).select("submission_id", F.lit(kind).alias("type"), F.col(column).alias("name")) for kind, (sheet, column) in LISTED.items()
-    ]).dropna(subset=["name"]).distinct()
+    ]).dropna(subset=["name"]).distinct()
 
     def with_end(df: DataFrame, end: str) -> DataFrame:
         known = index.select("submission_id", F.col("type").alias(f"{end}_type"), F.col("name").alias(end), F.lit(True).alias(f"{end}_listed"))

@@ -14,7 +14,7 @@ from supplylint.sources.csv import read_csv
 
 def test_merged_tabs(spark, landed, tmp_path):
     odd = ['say "hi", then', "two\nlines", " padded ", "", None, "été\u2028", "\\", '"', "a\r\nb"]
-    names = lambda prefix, n: [{"product_name": f"{prefix}{i:05d}", "part_number": odd[i % len(odd)]} for i in range(n)]
+    names = lambda prefix, n: [{"product_name": f"{prefix}{i:05d}", "part_number": odd[i % len(odd)]} for i in range(n)]
     folder = landed([
         ("a/1", "3. BOM(2)", "bom", names("b", 3000), ["Part", "Product", None]),
         ("a/1", "3. BOM", "bom", names("a", 2000), ["Product", "Part", "Part"]),
@@ -22,7 +22,7 @@ def test_merged_tabs(spark, landed, tmp_path):
         ("a/1", "4. Product", "products", [{"product_name": "x"}, {}], ["Name"]),
         ("a/1", "4. Product(2)", "products", [{"product_name": "y"}], ["name", "Ärger"]),
         ("b/1", "6. Site List(2)", "sites", [{"site_number": "1"}], ["Site"]),
-    ])
+    ])
     out = str(tmp_path / "out")
     report = {(x.submission_id, x.sheet): tuple(x)[2:] for x in exports.export_merged_sheets(spark, folder, out).collect()}
     assert report == {
@@ -53,11 +53,11 @@ def test_rank_of_a_large_group(spark):
 
 
 def test_preferred_sources(spark, landed, tmp_path):
-    source = lambda part, split, spend, name: {"part_number": part, "split": split, "annual_spend_on_partner_part": spend, "partner_name": name}
+    source = lambda part, split, spend, name: {"part_number": part, "split": split, "annual_spend_on_partner_part": spend, "partner_name": name}
     rows = [
         source("p", "50", "$1,000", "b"), source("p", "50.0", "999.5", "z"), source("p", "n/a", "1", "a"), source("p", " 100 ", None, "a"),
         source("p", "50", "1000", "B"), source("p", "50", "1000", "B"), source(None, "1", "1", "a"), source("q", None, None, None),
-    ]
+    ]
     folder = landed([("a/1", "2. Part sourcing(2)", "sourcing", rows), ("a/1", "2. Part sourcing", "sourcing", rows[5:6])])
     out = str(tmp_path / "ranked")
     got = {(x.file_id, x.row_no): x.preference for x in exports.rank_part_sources(spark, folder, out=out).collect()}

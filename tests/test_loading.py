@@ -14,7 +14,7 @@ def rows(df):
 
 def test_sourcing_lines(spark, landed, tmp_path):
     names = ["part_number", "partner_name", "partner_part_number", "description", "annual_spend_on_partner_part", "supply_chain_mapping_required", "part_custom_defined_risk_score_1"]
-    line = lambda *cells: dict(zip(names, cells, strict=True))
+    line = lambda *cells: dict(zip(names, cells, strict=True))
     later = [line("p", "a", "x", "late", "9", "yes", "9.994"), line("p", "a", "x", None, "8", "no", "10.005")]
     first = [line("p", "b", "y", None, "1", None, "0.995"), line(None, "a", "x", "own", None, "yes", "n/a"), line(None, "a", None, "lost", "5", None, "5"), line("p", "a", None, "d", "7", "true", " 2 ")]
     folder = landed([("s/1", "2. Part sourcing(2)", "sourcing", later), ("s/1", "2. Part sourcing", "sourcing", first)])
@@ -31,7 +31,7 @@ def test_sourcing_lines(spark, landed, tmp_path):
 
 
 def test_valid_rows_are_loaded(spark, landed, tmp_path):
-    product = lambda name, **cells: {"product_name": name, "product_hierarchy_level_1": "h", "fg_inventory_weeks": "3", **{f"revenue_q{q}": "$1,000.5" for q in range(1, 5)}, **cells}
+    product = lambda name, **cells: {"product_name": name, "product_hierarchy_level_1": "h", "fg_inventory_weeks": "3", **{f"revenue_q{q}": "$1,000.5" for q in range(1, 5)}, **cells}
     products = [product("a"), product("a"), {}, product(None), product("b", revenue_q1=None)]
     contact = {"name_of_contact": "Made Up", "contact_email_address": "made.up@example.com"}
     old = landed([("s/1", "9. Customer Contact Information", "contacts", [contact])])
@@ -39,7 +39,7 @@ def test_valid_rows_are_loaded(spark, landed, tmp_path):
         ("s/1", "9. Customer Contact Information", "contacts", [contact]),
         ("s/2", "4. Product", "products", products), ("s/2", "4. Product(3)", "products", [product("c")]),
         ("s/2", "6. Site List", "sites", [{"partner_name": "only here", "site_number": "1"}]),
-    ])
+    ])
     messages = [("products", "product_name_blank", "error", "No name.", 1), ("sites", "none", "error", "Never.", 2)]
     for folder in (old, new):
         spark.createDataFrame(messages, "sheet string, rule string, severity string, message string, position int").write.parquet(f"{folder}/rule_messages.parquet")

@@ -33,7 +33,7 @@ def test_digit_groups_add_up(spark):
 
 
 def test_split_totals(spark, landed):
-    split = lambda part, *values: [{"part_number": part, "split": v} for v in values]
+    split = lambda part, *values: [{"part_number": part, "split": v} for v in values]
     near = ["50.0000000000000000004", "49.9999999999999999996"]
     rows = [*split("even", *near), *split("odd", near[0], "50"), *split("huge", HUGE, f"-{HUGE}", "100"), *split("none", "x", None), *split(None, "1")]
     sites = [{"product_name": "p", "site_number": s, "revenue_split": v} for s, v in zip("abc", [*near, "n/a"])]
@@ -53,7 +53,7 @@ def test_orders_and_maxima(spark, landed):
         ("s/1", "8. Part - Site Map", "part_sites", alternates),
         ("s/1", "1. Partners", "partners", scores),
         ("s/1", "7. Product - Site Map", "product_sites", weeks),
-    ])
+    ])
     assert rules(execution.lead_time_order_violations(spark, folder)) == [(2, "reduce_lead_less_full_lead")]
     assert (2, "bringuptime_greater_recoverytime") in rules(part_sites.part_site_alternate_checks(spark, folder))
     merged = partners.merge_partner_duplicates(spark, folder).first()
@@ -71,7 +71,7 @@ def test_revenue_is_rounded_once(spark, landed):
     folder = landed([
         ("s/1", "4. Product", "products", products), ("s/1", "3. BOM", "bom", bom),
         ("s/1", "2. Part sourcing", "sourcing", [*bought, *spends]), ("s/1", "8. Part - Site Map", "part_sites", made),
-    ])
+    ])
     exposure = {x.product_name: x.revenue for x in networks.sole_source_revenue_exposure(spark, folder).collect()}
     assert exposure == {"tiny": Decimal("0.000002"), "big": Decimal(10**21)}
     assert networks.site_disruption_impact(spark, folder).first().revenue == Decimal("1" + "0" * 21 + ".000002")

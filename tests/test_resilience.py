@@ -34,7 +34,7 @@ def expected_cascade(partners, sourcing, bom):
 
 def test_cascade_equals_a_recount(spark, landed):
     r = random.Random(41)
-    some = lambda letters: r.choice([*letters, None])
+    some = lambda letters: r.choice([*letters, None])
     partners = [(some("abcdefgh"), some("abcdefgh")) for _ in range(12)]
     sourcing = [(some("1234567"), some("abcdefghz")) for _ in range(16)]
     bom = [(some("PQRST"), some("1234567"), some("12345679")) for _ in range(25)]
@@ -42,7 +42,7 @@ def test_cascade_equals_a_recount(spark, landed):
         ("s/1", "1. Partners", "partners", cells(["partner_name", "higher_tier_partner"], partners)),
         ("s/1", "2. Part sourcing", "sourcing", cells(["part_number", "partner_name"], sourcing)),
         ("s/1", "3. BOM", "bom", cells(["product_name", "part_number", "alternate_part_number"], bom)),
-    ])
+    ])
     got = {x.partner_name: tuple(x)[2:] for x in resilience.partner_failure_cascade(spark, folder).collect()}
     assert got == expected_cascade(partners, sourcing, bom)
     assert any(all(row) for row in got.values())
@@ -56,6 +56,6 @@ def test_stock_is_compared_with_the_longest_outage(spark, landed):
         ("s/1", "5. Executional Details", "execution", cells(["part_number", "inventory_on_hand", "demand_3m"], stock)),
         ("s/1", "2. Part sourcing", "sourcing", cells(["part_number", "partner_name", "partner_part_number"], bought)),
         ("s/1", "8. Part - Site Map", "part_sites", cells(["partner_name", "partner_part_number", "recovery_time", "alternate_site_number", "alternate_site_bring_up_time"], made)),
-    ])
+    ])
     got = {x.part_number: tuple(x)[2:] for x in resilience.stock_versus_recovery(spark, folder).collect()}
     assert got == {"a": (10.0, 12.0, True), "b": (1.0, 1.0, False), "c": (None, None, None), "d": (None, 5.0, False), "e": (13.0, None, None)}

@@ -15,7 +15,7 @@ def rows(df):
 
 def recount(folder):
     """Links of each sender's newest submission, counted with SQL over the same files."""
-    read = lambda name: f"'{folder}/{name}.parquet'"
+    read = lambda name: f"'{folder}/{name}.parquet'"
     log = duckdb.sql(f"SELECT submission_id, min(sender_id), max(uploaded_at) FROM {read('landed_files')} GROUP BY 1").fetchall()
     newest = {}
     for submission, sender, at in log:
@@ -55,6 +55,6 @@ def test_unlisted_ends_are_named_and_older_links_leave(spark, landed, tmp_path):
     new = landed([
         ("s/1", "3. BOM", "bom", bom), ("s/2", "6. Site List", "sites", [{"site_number": "1", "partner_name": "a"}]),
         ("s/2", "1. Partners", "partners", [{"partner_name": "a", "higher_tier_partner": "a"}]),
-    ])
+    ])
     assert rows(supply_links.load_supply_network(spark, new, table)) == [("s", "partner_parent", "a", "a", 1, True), ("s", "partner_site", "a", "1", 1, True)]
     assert rows(supply_links.read_links(spark, table, "quarantine")) == []
