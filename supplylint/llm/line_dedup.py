@@ -104,7 +104,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     )
     spots = places.join(cut(shared), "line").select("id", "hash", F.explode(extended).alias("m")).where("m IS NOT NULL").select("id", "hash", "m.*")
     first = spots.groupBy("print").agg(F.min(F.struct("id", "hash", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = spots.join(first, "print").where("struct(id, hash, start) <> first")
+    # Written out first, so that the join can split a run that very many texts share.
+    later = spots.join(cut(first), "print").where("struct(id, hash, start) <> first")
     return later.groupBy("id", "hash").agg(F.collect_list(F.array("start", "end")).alias("runs"))
 
 
