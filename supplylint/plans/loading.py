@@ -147,4 +147,6 @@ def read_loaded(spark: SparkSession, table: str, sheet: str, name: str = "loaded
     """The stored rows of a sheet, or with ``held_back`` those that await correction."""
     kinds = ", ".join(f"{c} {'decimal(38,6)' if name == 'loaded' and (MONEY.search(c) or NUMBERS.search(c)) else 'string'}" for c in SHEET_COLUMNS[sheet])
     rows = stored(spark, os.path.join(table, name, sheet), f"submission_id string, file_id long, row_no long, {kinds}, errors string, sender_id string")
-    return rows.where(F.col("file_id").isNotNull() | ~is_blank_row(sheet))
+    # cells have several types here, so each is tested in its own
+    filled = F.exists(F.array(*[F.col(c).isNotNull() for c in SHEET_COLUMNS[sheet]]), lambda c: c)
+    return rows.where(F.col("file_id").isNotNull() | filled)
