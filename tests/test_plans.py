@@ -2,6 +2,8 @@
 
 import pytest
 
+from supplylint.operators.groups import mark_repeats
+from supplylint.operators.lookups import mark_found
 from supplylint.plans import bom, combined, contacts, execution, part_sites, partners
 from supplylint.plans import product_sites, products, site_links, sites, sourcing
 
@@ -44,3 +46,12 @@ def test_scan_reads_only_needed_columns(spark, small):
     assert "PushedFilters: [IsNotNull(part_number), IsNull(description)]" in plan
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "partner_name" not in read_schema
+
+
+def test_joins_of_checks_keep_out_of_the_driver(spark):
+    # sides that grow with the sheets are not broadcast, however small these are
+    rows = spark.createDataFrame([("s", 1, 1, 2, "a")], "submission_id string, part_no int, file_id long, row_no long, part string")
+    found = mark_found(rows, rows, ["part"], ["part"], "found")
+    repeated = mark_repeats(rows, ["part"], "repeated")
+    for df in (found, repeated):
+        assert "Broadcast" not in physical_plan(df)
