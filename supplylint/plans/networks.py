@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions import values as V
 from ..operators.context import Workbooks, order_key
-from ..operators.graphs import distance_to_sinks, transitive_reach
+from ..operators.graphs import distance_to_sinks, reach_counts
 from ..session import ensure_checkpoint_dir
 from .products import QUARTERS
 
@@ -40,11 +40,7 @@ def site_link_reach(spark: SparkSession, base: str) -> DataFrame:
     edges = links.where(
         F.col("from_site_number").isNotNull() & F.col("to_site_number").isNotNull()
     ).select("submission_id", F.col("from_site_number").alias("src"), F.col("to_site_number").alias("dst"))
-    reach = transitive_reach(edges)
-    return reach.groupBy("submission_id", F.col("src").alias("site_number")).agg(
-        F.count(F.when(F.col("dst") != F.col("src"), F.lit(1))).alias("reachable"),
-        F.max(F.col("dst") == F.col("src")).alias("in_cycle"),
-    )
+    return reach_counts(edges).withColumnRenamed("src", "site_number")
 
 
 def first_revenue(wb: Workbooks) -> DataFrame:

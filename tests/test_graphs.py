@@ -4,7 +4,8 @@ import itertools
 
 from pyspark.sql import functions as F
 
-from supplylint.operators.graphs import connected_components, distance_to_sinks, transitive_reach
+from supplylint.operators import graphs
+from supplylint.operators.graphs import connected_components, distance_to_sinks, reach_counts, transitive_reach
 from supplylint.operators.numbering import number_rows
 
 
@@ -45,6 +46,19 @@ def test_transitive_reach_matches_brute_force(spark):
     assert got == brute_reach(EDGES)
 
 
+def test_reach_keeps_sets_of_vertices_not_pairs(spark, monkeypatch):
+    written = []
+    cut = graphs._cut
+    monkeypatch.setattr(graphs, "_cut", lambda df: written.append(cut(df)) or written[-1])
+    ring = [(f"{i:03d}", f"{(i + step) % 150:03d}") for i in range(150) for step in (1, 7, 40)] + [("in", "000"), ("149", "out")]
+    df = spark.createDataFrame([("g", a, b) for a, b in ring], "submission_id string, src string, dst string")
+    got = {r.src: (r.reachable, r.in_cycle) for r in reach_counts(df).collect()}
+    assert got == {**{f"{i:03d}": (150, True) for i in range(150)}, "in": (151, False)}
+    # 150 * 151 pairs are connected
+    assert max(t.count() for t in written) < 1000
+    assert {(r.src, r.dst) for r in transitive_reach(df).collect()} == brute_reach(ring)
+
+
 def test_distance_to_sinks_matches_brute_force(spark):
     edges = spark.createDataFrame([("g", a, b) for a, b in EDGES], "submission_id string, src string, dst string")
     vertices = spark.createDataFrame([("g", "a"), ("g", "lonely")], "submission_id string, v string")
