@@ -2,6 +2,7 @@
 
 import pytest
 
+from supplylint.operators.context import Workbooks
 from supplylint.operators.groups import mark_repeats
 from supplylint.operators.lookups import mark_found
 from supplylint.plans import bom, combined, contacts, execution, part_sites, partners
@@ -55,3 +56,21 @@ def test_joins_of_checks_keep_out_of_the_driver(spark):
     repeated = mark_repeats(rows, ["part"], "repeated")
     for df in (found, repeated):
         assert "Broadcast" not in physical_plan(df)
+
+
+def test_file_log_is_broadcast_once(spark, small):
+    wb = Workbooks(spark, small)
+    partners, sites, contacts = (wb.rows(sheet).select("submission_id", "file_id") for sheet in ("partners", "sites", "contacts"))
+    rows = partners.union(sites).union(contacts)
+    rows.collect()
+    ran = physical_plan(rows).split("== Initial Plan ==")[0]
+    assert ran.count("BroadcastHashJoin") == 3
+    assert ran.count("- BroadcastExchange") == 1
+
+
+@pytest.mark.parametrize(("build", "key"), [(partners.partners_suite, "higher_tier_partner_invalid_tier"), (site_links.site_links_suite, "partner_part_invalid")])
+def test_partners_of_other_sheets_keep_out_of_the_driver(spark, small, build, key):
+    wb = Workbooks(spark, small)
+    suite = build(wb)
+    without_files = {line for line in physical_plan(suite.findings(wb.rows(suite.sheet), [key])).splitlines() if "BroadcastHashJoin" in line and "file_id" not in line}
+    assert not without_files
