@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.context import Workbooks
-from ..plans.combined import all_findings
+from ..plans.combined import stored_findings as all_findings
 from ..plans.submissions import default_table, replace_partitions, stored
 from ..session import ensure_checkpoint_dir
 from .arrivals import submission_times
@@ -89,7 +89,7 @@ def validate_batch(spark: SparkSession, markers: DataFrame, batch_id: int, base:
     files = _known_files(spark, output).join(new, ["bucket", "submission_id"], "left_semi").drop("bucket").checkpoint()
     if files.isEmpty():
         return
-    found = all_findings(Workbooks(spark, base, landed=files)).checkpoint()
+    found = all_findings(Workbooks(spark, base, landed=files))
     counts = found.groupBy("submission_id").agg(F.count(F.lit(1)).alias("findings"))
     workbooks = submission_times(files).join(counts, "submission_id", "left").na.fill(0, ["findings"]).checkpoint()
 
